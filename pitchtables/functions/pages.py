@@ -19,12 +19,21 @@ A NULL ``html`` gives a NULL ``page``.  Jobs ask only for what they use:
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchtables.functions.html_reader import DEFAULT_CELL_STATS, read_page
+from pitchtables.functions import html_reader
+from pitchtables.functions.html_reader import DEFAULT_CELL_STATS
+
+# Executors need not have this package installed: the reader and this wrapper
+# travel with the UDF itself.
+cloudpickle.register_pickle_by_value(html_reader)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLE_TYPE = T.StructType([
     T.StructField("comment_pos", T.IntegerType()),
@@ -60,8 +69,8 @@ def _read_one(html, stats, markers, want_tables, want_cells):
     if html is None:
         return None, None, None, None
     try:
-        tables, comments, cells = read_page(html, stats=stats, comment_markers=markers,
-                                            tables=want_tables)
+        tables, comments, cells = html_reader.read_page(
+            html, stats=stats, comment_markers=markers, tables=want_tables)
     except Exception as exc:  # a page that cannot be read becomes an error value
         return [], [], [], f"{type(exc).__name__}: {exc}"
     table_out = [

@@ -1,12 +1,12 @@
 """Team jobs: every manifest line's table from its stored club page, tagged and stacked.
 
-Plan shape (one Python stage, no wide shuffles of HTML)::
+Plan shape (one Python stage; HTML never passes through an aggregate)::
 
     manifest -- cap --+
                       +-- join url -- stored page ids -- semi-join pages -- read -- locate
     web_pages ids ----+                                                        |
-                                      lines --------- join page_id ------------+-- explode -- widen
-                                                                                \\-- failures
+                       lines --------------- join stored page id --------------+-- explode -- widen
+                                                                                \\-- status / failures
 
 Pages are read once per stored page, however many manifest lines point at it;
 repeated lines then pick up the page's rows through the join.
@@ -14,6 +14,7 @@ repeated lines then pick up the page's rows through the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,74 +25,96 @@ from pitchtables.operators.tables import kept_row_count, locate, located_rows, w
 from pitchtables.plans.presets import MATCH, Preset
 from pitchtables.sources.store import spread, stored_ids
 
+TAGS = ("team", "team_id")
+
 
 @dataclass
 class TeamRun:
-    """Result of a team job: the stacked rows, each line's status, the failures."""
+    """A team job's outputs, all lazy.
+
+    ``rows``     the stacked, tagged rows with one column per shown label and ``extra``;
+    ``cells``    the same rows before widening (``labels``/``cells`` arrays);
+    ``tables``   one row per line with a located table (``located`` struct);
+    ``status``   one row per line: stored page, how its table was found, kept
+                 row count and failure ``reason``;
+    ``failures`` the lines without a located table, with ``reason``.
+    """
 
     rows: DataFrame
+    cells: DataFrame
+    tables: DataFrame
     status: DataFrame
     failures: DataFrame
+    keys: tuple[str, ...]
 
 
-def cap_lines(manifest: DataFrame, max_teams: int | None) -> DataFrame:
-    """The first ``max_teams`` lines by line_no; None or 0 means every line."""
+def cap_lines(manifest: DataFrame, max_teams: int | None, order: Sequence[str] = ("line_no",)
+              ) -> DataFrame:
+    """The first ``max_teams`` lines in ``order``; None or 0 means every line."""
     if max_teams is None or max_teams == 0:
         return manifest
     if max_teams < 0:
         raise ValueError(f"max_teams must not be negative, got {max_teams}")
-    return manifest.orderBy("line_no").limit(max_teams)
+    return manifest.orderBy(*order).limit(max_teams)
 
 
 def read_and_locate(pages: DataFrame, preset: Preset, *keep: str,
-                    table_id: Column | None = None) -> DataFrame:
+                    table_id: Column | None = None, cell_stats: Sequence[str] = ()) -> DataFrame:
     """Read each page once and locate the preset's table.
 
-    Returns ``page_id``, ``keep`` columns, ``has_html``, ``located``,
-    ``located_by`` and the reader's ``error``.
+    Returns ``page_id``, the ``keep`` columns, ``has_html``, ``page`` (when
+    ``cell_stats`` asks for link cells), ``located``, ``located_by``,
+    ``n_kept`` (rows left after cleaning) and the reader's ``error``.
     """
-    reader = page_reader(stats=(), comment_markers=(preset.comment_marker,),
-                         want_cells=False)
+    reader = page_reader(stats=tuple(cell_stats), comment_markers=(preset.comment_marker,),
+                         want_cells=bool(cell_stats))
     src = spread(pages.select("page_id", *keep, "html"))
     read = src.select("page_id", *keep, F.col("html").isNotNull().alias("has_html"),
                       reader(F.col("html")).alias("page"))
     tid = table_id if table_id is not None else preset.marker_id()
+    extra = ["page"] if cell_stats else []
     return locate(read, tid, preset.keywords).select(
-        "page_id", *keep, "has_html", "located", "located_by",
+        "page_id", *keep, "has_html", *extra, "located", "located_by",
         kept_row_count(F.col("located.rows")).alias("n_kept"), F.col("page.error").alias("error"))
 
 
 def line_pages(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each line with its URL's stored page_id (NULL when the URL was never fetched)."""
-    ids = stored_ids(pages.select("url", "page_id")).select("url", "page_id")
+    """Each line with its URL's stored page as ``club_page`` (NULL when never fetched)."""
+    ids = stored_ids(pages.select("url", "page_id")).select(
+        "url", F.col("page_id").alias("club_page"))
     return lines.join(ids, "url", "left")
 
 
 def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
-                max_teams: int | None = None) -> TeamRun:
-    """Locate, clean, tag and stack the preset's table for every manifest line."""
-    lines = cap_lines(manifest.select("line_no", "team_name", "team_id", "url"), max_teams)
+                max_teams: int | None = None, keys: Sequence[str] = ("line_no",)) -> TeamRun:
+    """Locate, clean, tag and stack the preset's table for every manifest line.
+
+    ``manifest`` needs ``keys`` plus ``team_name``, ``team_id`` and ``url``.
+    """
+    keys = tuple(keys)
+    lines = cap_lines(manifest.select(*keys, "team_name", "team_id", "url"), max_teams, keys)
     with_page = line_pages(lines, pages)
-    wanted = with_page.where(F.col("page_id").isNotNull()).select("page_id")
+    wanted = with_page.where(F.col("club_page").isNotNull()).select(
+        F.col("club_page").alias("page_id"))
     stored = pages.join(wanted, "page_id", "left_semi")
-    found = read_and_locate(stored, preset)
+    found = read_and_locate(stored, preset).withColumnRenamed("page_id", "club_page")
 
-    status = (with_page.join(found.select("page_id", "has_html", "located_by", "n_kept"),
-                             "page_id", "left")
-              .select("line_no", "team_name", "team_id", "url", "page_id", "located_by", "n_kept",
-                      F.when(F.col("page_id").isNull() | ~F.coalesce("has_html", F.lit(False)),
+    status = (with_page.join(found.select("club_page", "has_html", "located_by", "n_kept"),
+                             "club_page", "left")
+              .select(*keys, "team_name", "team_id", "url", "club_page", "located_by", "n_kept",
+                      F.when(F.col("club_page").isNull() | ~F.coalesce("has_html", F.lit(False)),
                              "no_page")
                       .when(F.col("located_by").isNull(), "no_table").alias("reason")))
 
-    tagged = found.select("page_id", "located").join(
-        with_page.select("page_id", "line_no", F.col("team_name").alias("team"), "team_id"),
-        "page_id")
-    rows = located_rows(tagged, "line_no", "team", "team_id")
-    wide = widen(rows, preset.labels, "line_no", "row_pos", "team", "team_id",
-                 hide=("team", "team_id"))
+    tables = found.select("club_page", "located").join(
+        with_page.select("club_page", *keys, F.col("team_name").alias("team"), "team_id"),
+        "club_page")
+    cells = located_rows(tables, *keys, "team", "team_id")
+    rows = widen(cells, preset.labels, *keys, "row_pos", *TAGS, hide=TAGS)
     failures = status.where(F.col("reason").isNotNull()).select(
-        "line_no", "team_name", "team_id", "url", "reason")
-    return TeamRun(rows=wide, status=status, failures=failures)
+        *keys, "team_name", "team_id", "url", "reason")
+    return TeamRun(rows=rows, cells=cells, tables=tables, status=status, failures=failures,
+                   keys=keys)
 
 
 def row_counts(run: TeamRun) -> DataFrame:
@@ -101,5 +124,33 @@ def row_counts(run: TeamRun) -> DataFrame:
     no second pass over the stacked rows.
     """
     return run.status.where(F.col("reason").isNull()).select(
-        "line_no", F.col("team_name").alias("team"), "team_id",
+        *run.keys, F.col("team_name").alias("team"), "team_id",
         F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_rows"))
+
+
+def run_summary(run: TeamRun) -> DataFrame:
+    """One row: total stacked rows, successful lines and failed lines."""
+    ok = F.col("reason").isNull()
+    return run.status.agg(
+        F.coalesce(F.sum(F.when(ok, F.coalesce("n_kept", F.lit(0)))), F.lit(0))
+        .cast("long").alias("n_rows"),
+        F.count(F.when(ok, F.lit(1))).cast("long").alias("n_ok"),
+        F.count(F.when(~ok, F.lit(1))).cast("long").alias("n_failed"))
+
+
+def label_discovery(run: TeamRun) -> DataFrame:
+    """Labels of the located tables in first-seen order, with the tables carrying each.
+
+    ``first_line_no``/``first_col`` give the first manifest line whose table
+    has the label and its column there; ``n_tables`` counts lines.
+    """
+    from pitchtables.operators.tables import flat_labels
+
+    key = run.keys[0]
+    per_table = run.tables.select(key, F.posexplode(flat_labels(F.col("located.header")))
+                                  .alias("col", "label"))
+    return (per_table.groupBy("label")
+            .agg(F.min(F.struct(key, "col")).alias("first"), F.count(F.lit(1)).alias("n_tables"))
+            .select("label", F.col("first")[key].alias("first_" + key),
+                    F.col("first.col").cast("int").alias("first_col"),
+                    F.col("n_tables").cast("long")))
