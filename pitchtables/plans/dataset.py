@@ -33,6 +33,8 @@ from pitchtables.plans.presets import LEAGUE, MATCH, PLAYER, PLAYER_LABELS, Pres
 from pitchtables.session import checkpoint_root
 from pitchtables.sources import csv as csvio
 from pitchtables.sources import store
+from pitchtables.streaming import jobs as streams
+from pitchtables.streaming.keyed_table import KeyedTable
 
 BASE_URL = "https://stats.example"
 SEASON = "2025-2026"
@@ -674,3 +676,53 @@ def players_with_injuries(spark: SparkSession, d: str) -> DataFrame:
         "player_id", "team_id", "player_name",
         F.coalesce("n_injuries", F.lit(0)).cast("long").alias("n_injuries"),
         F.col("total_days").cast("long"))
+
+
+# --- incremental and streaming jobs ------------------------------------------------------------------
+
+def merge_all_matches(spark: SparkSession, d: str, table_root: str) -> DataFrame:
+    """Merge the current all_matches result into the stored table at ``table_root``.
+
+    Keyed by (line_no, row_pos): new keys are inserted, changed rows updated
+    and rows of failed, shrunk or removed lines deleted; only hash buckets
+    whose contents changed are rewritten.
+    """
+    current = all_matches(spark, d)
+    table = KeyedTable(spark, table_root, current.schema, ["line_no", "row_pos"])
+    table.replace_all(current)
+    return table.read()
+
+
+def all_matches_merge(spark: SparkSession, d: str) -> DataFrame:
+    """all_matches kept up to date in a stored table by merging each run into it."""
+    return merge_all_matches(spark, d, _scratch(spark, "all-matches-table"))
+
+
+def _stream_run(spark: SparkSession, name: str) -> streams.StreamRun:
+    root = _scratch(spark, name)
+    return streams.StreamRun(table_root=os.path.join(root, "table"),
+                             checkpoint=os.path.join(root, "checkpoint"))
+
+
+def page_stream_latest(spark: SparkSession, d: str) -> DataFrame:
+    """The latest fetch of each URL, upserted from the fetch log read as a stream."""
+    return streams.page_stream_latest(spark, os.path.join(d, "web_pages.parquet"),
+                                      _stream_run(spark, "page-latest"))
+
+
+def match_logs_stream_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Per URL, the cleaned match log of its newest fetch, from a stream of pages."""
+    return streams.match_logs_stream_upsert(spark, os.path.join(d, "web_pages.parquet"),
+                                            _stream_run(spark, "match-logs"))
+
+
+def fetches_per_day_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Running fetch counts per UTC day and HTTP status from the fetch log stream."""
+    return streams.fetches_per_day_stream(spark, os.path.join(d, "web_pages.parquet"),
+                                          _stream_run(spark, "fetches-per-day"))
+
+
+def injury_log_stream_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """Each injury record once (lowest line kept) from the injury log read as a stream."""
+    return streams.injury_log_stream_dedup(spark, os.path.join(d, "injury_log.parquet"),
+                                           _stream_run(spark, "injury-dedup"))
