@@ -379,7 +379,8 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
     ``tables=False`` reads only comments and cells.
     """
     stats = frozenset(stats)
-    page = _Reader(stats, tables)
+    keep_tables = tables
+    page = _Reader(stats, keep_tables)
     page.feed(html)
     page.finish()
     ordered = sorted(page.tables, key=lambda t: t[0])
@@ -394,7 +395,7 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
                 continue
             if comment_markers is not None and not any(m in text for m in comment_markers):
                 continue
-            inner = _Reader(stats, tables)
+            inner = _Reader(stats, keep_tables)
             inner.feed(text)
             inner.finish()
             ordered = sorted(inner.tables, key=lambda t: t[0])
