@@ -39,6 +39,33 @@ from pitchtables.streaming.keyed_table import KeyedTable
 BASE_URL = "https://stats.example"
 SEASON = "2025-2026"
 
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL (over the tables as views) stating what a query returns."""
+    with open(os.path.join(SQL_DIR, name + ".sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+# Query name -> reference SQL file, for the queries whose result plain SQL can state.
+REFERENCE_SQL = {
+    "page_scan": "stored_page_per_url",
+    "page_status_report": "fetch_status_summary",
+    "manifest_pages": "manifest_line_pages",
+    "slugify": "team_name_slugs",
+    "build_urls": "built_club_urls",
+    "manifest_load": "manifest_line_problems",
+    "injury_log_dedup": "distinct_injury_records",
+    "injuries_with_team_ids": "injury_club_ids",
+    "distinct_values": "injury_league_first_seen",
+    "limit_rows": "first_injury_lines",
+    "csv_sink": "manifest_rows",
+    "page_stream_latest": "latest_fetch_per_url",
+    "fetches_per_day_stream": "fetches_per_day_status",
+    "injury_log_stream_dedup": "first_line_per_injury_record",
+}
+
 
 # --- inputs ----------------------------------------------------------------------
 
