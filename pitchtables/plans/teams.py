@@ -37,7 +37,9 @@ class TeamRun:
     ``tables``   one row per line with a located table (``located`` struct);
     ``status``   one row per line: stored page, how its table was found, kept
                  row count and failure ``reason``;
-    ``failures`` the lines without a located table, with ``reason``.
+    ``failures`` the lines without a located table, with ``reason``;
+    ``found``    one row per stored page read (persist it when several outputs
+                 are written, so each page is read once).
     """
 
     rows: DataFrame
@@ -46,6 +48,7 @@ class TeamRun:
     status: DataFrame
     failures: DataFrame
     keys: tuple[str, ...]
+    found: DataFrame | None = None
 
 
 def cap_lines(manifest: DataFrame, max_teams: int | None, order: Sequence[str] = ("line_no",)
@@ -114,7 +117,7 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
     failures = status.where(F.col("reason").isNotNull()).select(
         *keys, "team_name", "team_id", "url", "reason")
     return TeamRun(rows=rows, cells=cells, tables=tables, status=status, failures=failures,
-                   keys=keys)
+                   keys=keys, found=found)
 
 
 def row_counts(run: TeamRun) -> DataFrame:
