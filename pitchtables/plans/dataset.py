@@ -753,3 +753,17 @@ def injury_log_stream_dedup(spark: SparkSession, d: str) -> DataFrame:
     """Each injury record once (lowest line kept) from the injury log read as a stream."""
     return streams.injury_log_stream_dedup(spark, os.path.join(d, "injury_log.parquet"),
                                            _stream_run(spark, "injury-dedup"))
+
+
+# --- injury analysis --------------------------------------------------------------------------
+
+def injury_duration_model(spark: SparkSession, d: str) -> DataFrame:
+    """Days missed predicted from injury type, league and player minutes (held-out scored).
+
+    Every de-duplicated, valid record with known days is scored; ``split``
+    marks the held-out fifth the model never saw.
+    """
+    from pitchtables.plans.injury_model import fit_duration_model, player_minutes, training_table
+
+    table = training_table(_injuries(spark, d), player_minutes(_pages(spark, d)))
+    return fit_duration_model(_checkpointed(table)).scored
