@@ -278,11 +278,18 @@ def refetch_changes(spark: SparkSession, d: str) -> DataFrame:
             F.transform(F.filter(F.col("located.rows"), lambda r: F.exists(r, has_value)),
                         lambda r: F.transform(r, clean_cell)).alias("rows"))).alias("content"),
         F.when(F.col("located").isNotNull(), F.col("n_kept")).alias("n_kept"))
-    new = content.select(F.col("page_id").alias("newest_page_id"),
-                         F.col("content").alias("new_c"), F.col("n_kept").alias("newest_rows"))
-    old = content.select(F.col("page_id").alias("previous_page_id"),
-                         F.col("content").alias("old_c"), F.col("n_kept").alias("previous_rows"))
-    both = pair.join(new, "newest_page_id", "left").join(old, "previous_page_id", "left")
+    # each URL's two fetches as two rows, joined to the read pages once
+    roles = pair.select("url", F.explode(F.array(
+        F.struct(F.lit(True).alias("newest"), F.col("newest_page_id").alias("page_id")),
+        F.struct(F.lit(False).alias("newest"), F.col("previous_page_id").alias("page_id"))))
+        .alias("r")).select("url", "r.newest", "r.page_id")
+    both = roles.join(content, "page_id").groupBy("url").agg(
+        F.max(F.when(F.col("newest"), F.col("page_id"))).alias("newest_page_id"),
+        F.max(F.when(~F.col("newest"), F.col("page_id"))).alias("previous_page_id"),
+        F.max(F.when(F.col("newest"), F.col("n_kept"))).alias("newest_rows"),
+        F.max(F.when(~F.col("newest"), F.col("n_kept"))).alias("previous_rows"),
+        F.first(F.when(F.col("newest"), F.col("content")), ignorenulls=True).alias("new_c"),
+        F.first(F.when(~F.col("newest"), F.col("content")), ignorenulls=True).alias("old_c"))
     changed = (F.when(F.col("new_c").isNull() & F.col("old_c").isNull(), F.lit(False))
                .when(F.col("new_c").isNull() | F.col("old_c").isNull(), F.lit(True))
                .otherwise(~F.col("new_c").eqNullSafe(F.col("old_c"))))
@@ -321,8 +328,11 @@ def valid_links(spark: SparkSession, d: str) -> DataFrame:
 
 def malformed_links(spark: SparkSession, d: str) -> DataFrame:
     """Squad links that give no usable id or name, with the reason."""
-    links = extract_id(spark, d).join(
-        cell_links(spark, d).select("page_id", "cell_pos", "text"), ["page_id", "cell_pos"])
+    read = _team_cell_read(_pages(spark, d))
+    links = read.select("page_id", F.explode(squad_links(F.col("page"))).alias("l")).select(
+        "page_id", F.col("l.cell_pos").cast("int").alias("cell_pos"),
+        F.col("l.text").alias("text"), F.col("l.href").alias("href"),
+        first_id(F.col("l.href")).alias("team_id"))
     return links.where(F.col("team_id").isNull() | (F.col("text") == "")).select(
         "page_id", "cell_pos", "text", "href",
         F.when(F.col("team_id").isNull(), "bad_id").otherwise("no_name").alias("reason"))
@@ -372,13 +382,17 @@ def approx_distinct_opponents(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _name_id_links(spark: SparkSession, d: str) -> DataFrame:
-    """(name, team_id) from valid squad links and opponent links on stored pages."""
+    """(name, team_id) from valid squad links and opponent links on stored pages.
+
+    Both link kinds come out of the same read as one array, so each page is
+    read once.
+    """
     read = _stored_link_read(spark, d, ("team", "opponent"))
-    squads = read.select(F.explode(valid_squad_links(F.col("page"))).alias("l")).select(
-        F.col("l.text").alias("name"), F.col("l.team_id").alias("team_id"))
-    opps = read.select(F.explode(opponent_links(F.col("page"))).alias("o")).select(
-        F.col("o.opponent").alias("name"), F.col("o.opponent_id").alias("team_id"))
-    return squads.unionByName(opps)
+    squads = F.transform(valid_squad_links(F.col("page")), lambda l: F.struct(
+        l.text.alias("name"), l.team_id.alias("team_id")))
+    opps = F.transform(opponent_links(F.col("page")), lambda o: F.struct(
+        o.opponent.alias("name"), o.opponent_id.alias("team_id")))
+    return read.select(F.explode(F.concat(squads, opps)).alias("l")).select("l.name", "l.team_id")
 
 
 def team_name_id_conflicts(spark: SparkSession, d: str) -> DataFrame:
@@ -583,7 +597,7 @@ def team_manifest_build(spark: SparkSession, d: str) -> DataFrame:
 def league_to_match_logs(spark: SparkSession, d: str) -> DataFrame:
     """League pages -> built manifest -> every built team's match log."""
     pages = _pages(spark, d)
-    built = lg.build_manifest(_comps(spark, d), pages, BASE_URL, SEASON)
+    built = _checkpointed(lg.build_manifest(_comps(spark, d), pages, BASE_URL, SEASON))
     run = teams.team_tables(built, pages, MATCH, keys=("page_id", "first_pos"))
     return run.rows
 

@@ -17,7 +17,7 @@ from pitchtables.operators.links import lookup_id, name_to_id
 from pitchtables.operators.tables import located_rows, widen
 from pitchtables.plans.presets import LEAGUE, league_table_id
 from pitchtables.plans.teams import read_and_locate
-from pitchtables.sources.store import stored_ids
+from pitchtables.sources.store import broadcast_if_small, stored_ids
 
 BASE_URL = "https://stats.example"
 SEASON = "2025-2026"
@@ -47,8 +47,8 @@ def read_league_pages(comps: DataFrame, pages: DataFrame) -> DataFrame:
     fetch log on ``page_id``, so only league pages reach the reader.
     """
     cp = competition_pages(comps, pages).where(F.col("page_id").isNotNull())
-    league_html = pages.select("page_id", "html").join(cp.select("page_id", "comp_id", "season"),
-                                                       "page_id")
+    small = broadcast_if_small(cp.select("page_id", "comp_id", "season"), rows_bound_of=comps)
+    league_html = pages.select("page_id", "html").join(small, "page_id")
     found = read_and_locate(league_html, LEAGUE, "comp_id", "season",
                             table_id=league_table_id(F.col("season"), F.col("comp_id")),
                             cell_stats=("team",))
@@ -89,7 +89,8 @@ def build_manifest(comps: DataFrame, pages: DataFrame, base: str = BASE_URL,
     its last valid id and the club page URL built from them.
     """
     cp = competition_pages(comps, pages).where(F.col("page_id").isNotNull())
-    league_html = pages.select("page_id", "html").join(cp.select("page_id", "comp_id"), "page_id")
+    small = broadcast_if_small(cp.select("page_id", "comp_id"), rows_bound_of=comps)
+    league_html = pages.select("page_id", "html").join(small, "page_id")
     from pitchtables.functions.pages import page_reader
     from pitchtables.sources.store import spread
 

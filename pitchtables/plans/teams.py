@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pitchtables.functions.pages import page_reader
 from pitchtables.operators.tables import kept_row_count, locate, located_rows, widen
 from pitchtables.plans.presets import MATCH, Preset
-from pitchtables.sources.store import spread, stored_ids
+from pitchtables.sources.store import broadcast_if_small, spread, stored_ids
 
 TAGS = ("team", "team_id")
 
@@ -96,7 +96,9 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
     """
     keys = tuple(keys)
     lines = cap_lines(manifest.select(*keys, "team_name", "team_id", "url"), max_teams, keys)
-    with_page = line_pages(lines, pages)
+    # one row per manifest line: broadcast it (after a row count) so the page
+    # side - the heavy one - is never shuffled or broadcast for these joins
+    with_page = broadcast_if_small(line_pages(lines, pages), rows_bound_of=lines)
     wanted = with_page.where(F.col("club_page").isNotNull()).select(
         F.col("club_page").alias("page_id"))
     stored = pages.join(wanted, "page_id", "left_semi")

@@ -97,6 +97,23 @@ def page_scan(pages: DataFrame) -> DataFrame:
                     "n_fetches"))
 
 
+# Broadcast a side only when its row count is at most this (rows of a few
+# hundred bytes: tens of MB per executor at most).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, rows_bound_of: DataFrame | None = None,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` when a counted bound on its rows is small.
+
+    ``rows_bound_of`` is a cheap DataFrame with at least as many rows as
+    ``df`` (for example the manifest scan behind a one-row-per-line join);
+    beyond the bound the planner keeps a shuffle join.
+    """
+    n = (rows_bound_of if rows_bound_of is not None else df).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
     """Hash-spread rows over the cluster when the scan gives too few partitions.
 
