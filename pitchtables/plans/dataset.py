@@ -88,7 +88,7 @@ def _injuries(spark: SparkSession, d: str) -> DataFrame:
 def _read(pages: DataFrame, *keep: str, **reader_args) -> DataFrame:
     """Read every given page once with a reader asking only for what it needs."""
     reader = page_reader(**reader_args)
-    src = store.spread(pages.select("page_id", *keep, "html"))
+    src = pages.select("page_id", *keep, "html")
     return src.select("page_id", *keep, reader(F.col("html")).alias("page"))
 
 

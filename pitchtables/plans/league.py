@@ -92,10 +92,9 @@ def build_manifest(comps: DataFrame, pages: DataFrame, base: str = BASE_URL,
     small = broadcast_if_small(cp.select("page_id", "comp_id"), rows_bound_of=comps)
     league_html = pages.select("page_id", "html").join(small, "page_id")
     from pitchtables.functions.pages import page_reader
-    from pitchtables.sources.store import spread
 
     reader = page_reader(stats=("team",), comment_markers=(), want_tables=False)
-    read = spread(league_html).select("comp_id", "page_id",
+    read = league_html.select("comp_id", "page_id",
                                       reader(F.col("html")).alias("page"))
     ids = read.select("comp_id", "page_id", F.explode(name_to_id(F.col("page"))).alias("e"))
     return ids.select(

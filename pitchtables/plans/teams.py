@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pitchtables.functions.pages import page_reader
 from pitchtables.operators.tables import kept_row_count, locate, located_rows, widen
 from pitchtables.plans.presets import MATCH, Preset
-from pitchtables.sources.store import broadcast_if_small, spread, stored_ids
+from pitchtables.sources.store import broadcast_if_small, stored_ids
 
 TAGS = ("team", "team_id")
 
@@ -71,7 +71,7 @@ def read_and_locate(pages: DataFrame, preset: Preset, *keep: str,
     """
     reader = page_reader(stats=tuple(cell_stats), comment_markers=(preset.comment_marker,),
                          want_cells=bool(cell_stats))
-    src = spread(pages.select("page_id", *keep, "html"))
+    src = pages.select("page_id", *keep, "html")
     read = src.select("page_id", *keep, F.col("html").isNotNull().alias("has_html"),
                       reader(F.col("html")).alias("page"))
     tid = table_id if table_id is not None else preset.marker_id()

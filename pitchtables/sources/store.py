@@ -57,7 +57,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def web_pages(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, WEB_PAGES_SCHEMA)
+    """The fetch log, spread over the cluster when its files give too few splits."""
+    return spread(read_table(spark, path, WEB_PAGES_SCHEMA))
 
 
 def competitions(spark: SparkSession, path: str) -> DataFrame:
@@ -114,13 +115,16 @@ def broadcast_if_small(df: DataFrame, rows_bound_of: DataFrame | None = None,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
-    """Hash-spread rows over the cluster when the scan gives too few partitions.
+def spread(scan: DataFrame, key: str = "page_id") -> DataFrame:
+    """Hash-spread a file scan over the cluster when its files give too few splits.
 
-    A large fetch log arrives in many file splits and is left alone; a small
-    one (a single row group) would otherwise run the page reader in one task.
+    A large fetch log arrives in many file splits and is left alone (no
+    shuffle); a small one (a single row group) would otherwise run the page
+    reader in one task.  Only call it on a bare scan: counting the partitions
+    of a scan plans no job, while on a plan with exchanges it would run them.
+    Columns a query does not use are pruned through the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < target:
+        return scan.repartition(target, key)
+    return scan
