@@ -13,6 +13,7 @@ import json
 from pyspark.sql import SparkSession
 
 from pitchtables.plans import runs
+from pitchtables.session import ARROW_BATCH_ROWS
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -50,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     load_injuries.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"pitchtables-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"pitchtables-{args.job}")
+             .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
+             .config("spark.sql.adaptive.enabled", "true")
+             .getOrCreate())
     if args.job == "teams":
         result = runs.run_team_tables(spark, args.pages, args.manifest, args.out, args.preset,
                                       args.max_teams)

@@ -12,7 +12,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchtables.functions.pages import page_reader
@@ -636,14 +635,24 @@ def build_urls(spark: SparkSession, d: str) -> DataFrame:
 
 
 def manifest_problems(manifest: DataFrame) -> DataFrame:
-    """Each manifest line with its first problem (no_id, bad_id, url_mismatch, repeat)."""
-    first = F.min("line_no").over(Window.partitionBy("team_name", "team_id", "url"))
+    """Each manifest line with its first problem (no_id, bad_id, url_mismatch, repeat).
+
+    The first line of each (name, id, url) comes from a partially aggregated
+    group-by joined back null-safely, so a line repeated many times never
+    gathers in a single window partition.
+    """
+    triple = ("team_name", "team_id", "url")
+    lines = manifest.alias("m")
+    firsts = manifest.groupBy(*triple).agg(F.min("line_no").alias("first_line")).alias("f")
+    cond = [F.col(f"m.{c}").eqNullSafe(F.col(f"f.{c}")) for c in triple]
+    joined = lines.join(firsts, cond, "left").select(
+        "m.line_no", *[f"m.{c}" for c in triple], "f.first_line")
     problem = (F.when(F.col("team_id").isNull(), "no_id")
                .when(~F.col("team_id").rlike("^[0-9a-f]{8}$"), "bad_id")
                .when(~F.contains(F.col("url"), F.concat(F.lit("/en/squads/"), F.col("team_id"),
                                                         F.lit("/"))), "url_mismatch")
-               .when(F.col("line_no") > first, "repeat"))
-    return manifest.select("line_no", "team_name", "team_id", "url", problem.alias("problem")) \
+               .when(F.col("line_no") > F.col("first_line"), "repeat"))
+    return joined.select("line_no", "team_name", "team_id", "url", problem.alias("problem")) \
         .withColumn("valid", F.col("problem").isNull())
 
 

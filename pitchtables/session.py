@@ -8,6 +8,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Pages are tens to hundreds of KB: keep Arrow batches to the page reader small
+# so a batch (and the tables read from it) fits comfortably in a task.
+ARROW_BATCH_ROWS = 256
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     return (SparkSession.builder.master(f"local[{cores}]")
@@ -18,6 +23,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.ui.enabled", "false")
             .config("spark.driver.memory", "8g")
+            .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))
             .getOrCreate())
 
 
