@@ -550,6 +550,28 @@ def match_result_check(spark: SparkSession, d: str) -> DataFrame:
         .where(F.col("problem").isNotNull())
 
 
+def team_form_from_match_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Each manifest line's record from its own match log.
+
+    Played matches are rows whose Result is W, D or L; goals are the leading
+    integers of GF and GA (a shoot-out score in brackets is not a goal);
+    points are 3 per win and 1 per draw.  Lines whose log has no played match
+    are absent.
+    """
+    rows = all_matches(spark, d).where(F.col("Result").isin("W", "D", "L"))
+    gf = F.regexp_extract("GF", r"^\s*([0-9]+)", 1).try_cast("bigint")
+    ga = F.regexp_extract("GA", r"^\s*([0-9]+)", 1).try_cast("bigint")
+    won = F.count(F.when(F.col("Result") == "W", 1))
+    drawn = F.count(F.when(F.col("Result") == "D", 1))
+    return (rows.groupBy("line_no", "team", "team_id")
+            .agg(F.count(F.lit(1)).alias("played"), won.alias("won"), drawn.alias("drawn"),
+                 F.count(F.when(F.col("Result") == "L", 1)).alias("lost"),
+                 F.sum(gf).alias("goals_for"), F.sum(ga).alias("goals_against"))
+            .select("line_no", "team", "team_id", *[F.col(c).cast("long") for c in
+                    ("played", "won", "drawn", "lost", "goals_for", "goals_against")],
+                    (3 * F.col("won") + F.col("drawn")).cast("long").alias("points")))
+
+
 # --- league pages ----------------------------------------------------------------------------------
 
 def _league(spark: SparkSession, d: str) -> lg.LeagueRun:
