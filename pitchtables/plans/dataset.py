@@ -63,6 +63,9 @@ REFERENCE_SQL = {
     "page_stream_latest": "latest_fetch_per_url",
     "fetches_per_day_stream": "fetches_per_day_status",
     "injury_log_stream_dedup": "first_line_per_injury_record",
+    "injury_log_load": "typed_injury_lines",
+    "trim_text": "trimmed_injury_text",
+    "injury_records_per_league": "injury_league_season_counts",
 }
 
 
