@@ -40,7 +40,6 @@ MAX_ROWSPAN = 65534
 # data-stat values whose cells are reported with their anchors.
 DEFAULT_CELL_STATS = ("team", "opponent", "player")
 
-_WS = re.compile(r"\s+")
 _TAG = re.compile(r"<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
 _ATTR = re.compile(
     r"([^\t\n\f\r /=>][^\t\n\f\r /=>]*)"
@@ -203,7 +202,7 @@ class _Reader:
             self.cells.append((cell[5], "th" if cell[3] else "td", not table.pseudo,
                                table.table_id, cell[6]))
         if self.keep_tables and not cell[4] and table.row is not None and not table.pseudo:
-            text = _WS.sub(" ", "".join(cell[0])).strip() if cell[0] else ""
+            text = " ".join("".join(cell[0]).split()) if cell[0] else ""
             table.row[2].append((text, cell[1], cell[2], cell[3]))
 
     def close_row(self, table):
