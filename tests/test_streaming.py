@@ -92,3 +92,15 @@ def test_match_logs_follow_newest_fetch(spark, small_dir, scratch):
     got = jobs.match_logs_stream_upsert(spark, live, run)
     want = ds.union_by_name(spark, small_dir)
     assert rows(got.drop("extra")) == rows(want.select(got.columns).drop("extra"))
+
+
+def test_merge_ends_equal_to_a_fresh_run(spark, data_root, scratch):
+    small = os.path.join(data_root, "sf0.001")
+    other = os.path.join(data_root, "odd")
+    root = os.path.join(scratch, "merged")
+    ds.merge_all_matches(spark, other, root)
+    ds.merge_all_matches(spark, small, root)
+    again = ds.merge_all_matches(spark, small, root)      # a repeated run changes nothing
+    fresh = ds.all_matches(spark, small)
+    assert rows(again.drop("extra")) == rows(fresh.drop("extra"))
+    assert again.count() == fresh.count()
