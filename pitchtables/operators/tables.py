@@ -130,9 +130,14 @@ def has_value(c: Column) -> Column:
     return c.isNotNull() & ~F.array_contains(missing_tokens(), c)
 
 
+def row_count(rows: Column) -> Column:
+    """Number of rows of a table; NULL when there is no table."""
+    return F.when(rows.isNotNull(), F.size(rows)).cast("long")
+
+
 def kept_row_count(rows: Column) -> Column:
     """Rows of a located table that keep at least one value after cleaning."""
-    return F.size(F.filter(rows, lambda r: F.exists(r, has_value))).cast("long")
+    return row_count(F.filter(rows, lambda r: F.exists(r, has_value)))
 
 
 def widen(rows: DataFrame, labels: Sequence[str], *keep: str,

@@ -23,8 +23,8 @@ from pitchtables.operators.infer import (collect_types, convert, header_repeat,
 from pitchtables.operators.links import (name_to_id, opponent_links, player_links,
                                          squad_links, valid_squad_links)
 from pitchtables.operators.tables import (flat_labels, has_value, id_marker, located_rows,
-                                          page_comments, table_in_comment, table_with_keywords,
-                                          widen)
+                                          page_comments, row_count, table_in_comment,
+                                          table_with_keywords, widen)
 from pitchtables.functions.text import clean_cell, column_name
 from pitchtables.plans import league as lg
 from pitchtables.plans import teams
@@ -156,7 +156,7 @@ def table_from_comment(spark: SparkSession, d: str, table_id: str = "matchlogs_f
     return t.where(F.col("t").isNotNull()).select(
         "page_id", F.col("t.comment_pos").alias("comment_pos"),
         flat_labels(F.col("t.header")).alias("labels"),
-        F.size("t.rows").cast("long").alias("n_rows"))
+        row_count(F.col("t.rows")).alias("n_rows"))
 
 
 def table_by_columns(spark: SparkSession, d: str,
@@ -167,7 +167,7 @@ def table_by_columns(spark: SparkSession, d: str,
     return t.where(F.col("t").isNotNull()).select(
         "page_id", F.col("t.table_pos").alias("table_pos"),
         flat_labels(F.col("t.header")).alias("labels"),
-        F.size("t.rows").cast("long").alias("n_rows"))
+        row_count(F.col("t.rows")).alias("n_rows"))
 
 
 def _located(pages: DataFrame, preset: Preset) -> DataFrame:
@@ -181,7 +181,7 @@ def table_locate(spark: SparkSession, d: str, preset: Preset = MATCH) -> DataFra
         "page_id", "located_by",
         F.when(F.col("located_by") == "comment", F.col("located.comment_pos")).alias("comment_pos"),
         F.col("located.table_pos").alias("table_pos"),
-        F.size("located.rows").cast("long").alias("n_rows"))
+        row_count(F.col("located.rows")).alias("n_rows"))
 
 
 def table_catalog(spark: SparkSession, d: str) -> DataFrame:
@@ -190,8 +190,8 @@ def table_catalog(spark: SparkSession, d: str) -> DataFrame:
     t = F.col("t")
     return read.select("page_id", F.explode_outer("page.tables").alias("t")).select(
         "page_id", t.comment_pos.alias("comment_pos"), t.table_pos.alias("table_pos"),
-        t.table_id.alias("table_id"), F.size(t.rows).cast("long").alias("n_rows"),
-        F.size(t.header).alias("n_cols"),
+        t.table_id.alias("table_id"), row_count(t.rows).alias("n_rows"),
+        row_count(t.header).cast("int").alias("n_cols"),
         F.slice(flat_labels(t.header), 1, 10).alias("first_labels")
     ).select("page_id", "comment_pos", "table_pos", "table_id",
              F.when(F.col("table_pos").isNotNull(), F.col("n_rows")).alias("n_rows"),
