@@ -66,6 +66,7 @@ REFERENCE_SQL = {
     "injury_log_load": "typed_injury_lines",
     "trim_text": "trimmed_injury_text",
     "injury_records_per_league": "injury_league_season_counts",
+    "injury_burden_per_club": "injury_club_season_burden",
 }
 
 
@@ -715,6 +716,26 @@ def injuries_with_team_ids(spark: SparkSession, d: str) -> DataFrame:
     return inj.with_team_ids(_injuries(spark, d), _manifest(spark, d))
 
 
+def injury_burden_per_club(spark: SparkSession, d: str) -> DataFrame:
+    """Per manifest club id and season: injury records, injured players and days missed.
+
+    Records are de-duplicated and typed first; a line's club id comes from
+    its club name matched against the manifest (unmatched or ambiguous names
+    are left out).  Each line joins on its own line number, so a club with a
+    large share of the log never concentrates a join key; the final group-by
+    is partially aggregated.
+    """
+    log = _injuries(spark, d)
+    firsts = inj.dedup_injuries(log).select("line_no")
+    typed = inj.typed_injuries(log.join(firsts, "line_no", "left_semi"))
+    ids = inj.with_team_ids(log, _manifest(spark, d)).where(F.col("team_id").isNotNull())
+    return (typed.join(ids.select("line_no", "team_id"), "line_no")
+            .groupBy("team_id", "season")
+            .agg(F.count(F.lit(1)).cast("long").alias("n_records"),
+                 F.count_distinct("player_name").cast("long").alias("n_players"),
+                 F.sum("days_missed").cast("long").alias("total_days")))
+
+
 def distinct_values(spark: SparkSession, d: str) -> DataFrame:
     """Distinct league values of the injury log in first-seen order."""
     return inj.first_seen_values(_injuries(spark, d), "league")

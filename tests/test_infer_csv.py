@@ -54,3 +54,20 @@ def test_csv_scan_types_columns(spark, scratch):
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "bigint", "double", "string", "double"]
     assert sorted(df.collect(), key=lambda r: r.a)[0].c == "y, z"
+
+
+def test_csv_types_agree_with_pandas(spark, scratch):
+    import pandas as pd
+
+    path = os.path.join(scratch, "diff.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("i,f,b,s,n\n1,1.5,True,a,\n-2,2,False,\"b, c\",NA\n30,-0.25,True,nan,\n")
+    ours = csvio.csv_scan(spark, path)
+    theirs = pd.read_csv(path)
+    kinds = {"int64": "bigint", "float64": "double", "bool": "boolean", "object": "string"}
+    assert [f.dataType.simpleString() for f in ours.schema.fields] == [
+        kinds[str(t)] for t in theirs.dtypes]
+    got = [tuple(r) for r in ours.collect()]
+    want = [tuple(None if (isinstance(v, float) and v != v) else v for v in row)
+            for row in theirs.itertuples(index=False)]
+    assert got == want

@@ -89,3 +89,16 @@ def test_one_python_evaluation_and_no_cartesian_product(spark):
     plan = team_tables(manifest, pages).rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_successes_and_failures_cover_every_manifest_line(spark, small_dir):
+    import os
+
+    from pitchtables.sources.store import team_manifest, web_pages
+
+    manifest = team_manifest(spark, os.path.join(small_dir, "team_manifest.parquet"))
+    run = team_tables(manifest, web_pages(spark, os.path.join(small_dir, "web_pages.parquet")))
+    ok = {r.line_no for r in row_counts(run).collect()}
+    failed = {r.line_no for r in run.failures.collect()}
+    assert not ok & failed
+    assert ok | failed == {r.line_no for r in manifest.collect()}
