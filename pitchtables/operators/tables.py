@@ -159,3 +159,14 @@ def widen(rows: DataFrame, labels: Sequence[str], *keep: str,
         & (F.array_position(F.col("labels"), e.k) == i + 1)))
     return rows.select(*keep, *cols, F.coalesce(extra, F.create_map().cast("map<string,string>"))
                        .alias("extra"))
+
+
+def with_missing_text(df: DataFrame, columns: Sequence[str], text: str = "nan") -> DataFrame:
+    """Render NULL cells of the given text columns as ``text``.
+
+    Cleaned tables keep missing cells as NULL; some consumers of CSV output
+    expect the literal ``nan`` that pandas writes for missing text.
+    """
+    chosen = set(columns)
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit(text)).alias(c) if c in chosen
+                       else F.col(f"`{c}`") for c in df.columns])

@@ -87,3 +87,11 @@ def test_widen_is_case_sensitive_and_keeps_other_labels_in_extra(spark):
                                "labels array<string>, cells array<string>")
     row = widen(df, ["xG", "Opp Formation"], hide=("team",)).first()
     assert row.xG == "1" and row.Opp_Formation == "4-4-2" and row.extra == {"XG": "2"}
+
+
+def test_missing_text_can_be_rendered_as_nan(spark):
+    from pitchtables.operators.tables import with_missing_text
+
+    df = spark.createDataFrame([("a", None, 1), (None, "b", 2)], "x string, y string, n int")
+    got = with_missing_text(df, ["x"]).collect()
+    assert [tuple(r) for r in got] == [("a", None, 1), ("nan", "b", 2)]
