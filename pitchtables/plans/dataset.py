@@ -614,6 +614,51 @@ def standings_consistency_check(spark: SparkSession, d: str) -> DataFrame:
                        F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 
+def club_log_totals(pages: DataFrame) -> DataFrame:
+    """Per club id and competition name: played, points and goals from stored match logs.
+
+    Club ids come from the stored club page's own address; played matches are
+    rows whose Result is W, D or L; goals are the leading integers of GF and GA.
+    """
+    stored = store.stored_pages(pages).where(F.col("html").isNotNull())
+    rows = widen(_preset_rows(stored, MATCH, "url"), ("Comp", "Result", "GF", "GA"), "url")
+    played = rows.where(F.col("Result").isin("W", "D", "L") & F.col("Comp").isNotNull())
+    goals = {c: F.regexp_extract(c, r"^\s*([0-9]+)", 1).try_cast("bigint") for c in ("GF", "GA")}
+    return (played.groupBy(url_team_id(F.col("url")).alias("team_id"), F.col("Comp").alias("comp"))
+            .agg(F.count(F.lit(1)).alias("mp_log"),
+                 F.sum(F.when(F.col("Result") == "W", 3).when(F.col("Result") == "D", 1)
+                       .otherwise(0)).alias("pts_log"),
+                 F.sum(goals["GF"]).alias("gf_log"), F.sum(goals["GA"]).alias("ga_log"))
+            .where(F.col("team_id").isNotNull()))
+
+
+def standings_vs_match_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Each standings row next to the totals of the club's own match log in that league.
+
+    A standings page and a club page are fetched at different times, so the
+    two can disagree; ``agrees`` is true when played, points and goals match.
+    Rows whose club has no stored match log in that competition keep NULL
+    totals.
+    """
+    pages = _pages(spark, d)
+    comps = _comps(spark, d)
+    table = lg.standings(comps, pages).rows.join(
+        comps.select("comp_id", F.col("comp_name").alias("comp")), "comp_id")
+    as_long = {c: F.regexp_replace(F.col(c), ",", "").try_cast("bigint")
+               for c in ("MP", "Pts", "GF", "GA")}
+    joined = table.select("comp_id", "row_pos", "team_id", "comp",
+                          as_long["MP"].alias("mp_table"), as_long["Pts"].alias("pts_table"),
+                          as_long["GF"].alias("gf_table"), as_long["GA"].alias("ga_table")) \
+        .join(club_log_totals(pages), ["team_id", "comp"], "left")
+    same = F.coalesce((F.col("mp_table") == F.col("mp_log")) & (F.col("pts_table") == F.col("pts_log"))
+                      & (F.col("gf_table") == F.col("gf_log")) & (F.col("ga_table") == F.col("ga_log")),
+                      F.lit(False))
+    return joined.select("comp_id", "row_pos", "team_id", "mp_table",
+                         F.col("mp_log").cast("long"), "pts_table", F.col("pts_log").cast("long"),
+                         "gf_table", F.col("gf_log").cast("long"), "ga_table",
+                         F.col("ga_log").cast("long"), same.alias("agrees"))
+
+
 def team_manifest_build(spark: SparkSession, d: str) -> DataFrame:
     """The team manifest rebuilt from every competition's league page links."""
     return lg.build_manifest(_comps(spark, d), _pages(spark, d), BASE_URL, SEASON)

@@ -77,3 +77,26 @@ def test_team_form_matches_a_count_in_python(spark, small_dir):
     assert got == want
     assert all(r.points == 3 * r.won + r.drawn
                for r in ds.team_form_from_match_logs(spark, small_dir).collect())
+
+
+def test_club_log_totals_match_a_count_in_python(spark, small_dir):
+    import re
+
+    from pitchtables.sources.store import web_pages
+
+    rows = ds.union_by_name(spark, small_dir).select("url", "Comp", "Result", "GF", "GA").collect()
+    want = {}
+    for r in rows:
+        m = re.search(r"/en/squads/([0-9a-f]{8})/", r.url)
+        if not m or r.Comp is None or r.Result not in ("W", "D", "L"):
+            continue
+        rec = want.setdefault((m.group(1), r.Comp), [0, 0, 0, 0])
+        rec[0] += 1
+        rec[1] += {"W": 3, "D": 1, "L": 0}[r.Result]
+        for i, cell in ((2, r.GF), (3, r.GA)):
+            g = re.match(r"\s*([0-9]+)", cell or "")
+            rec[i] += int(g.group(1)) if g else 0
+    pages = web_pages(spark, os.path.join(small_dir, "web_pages.parquet"))
+    got = {(r.team_id, r.comp): [r.mp_log, r.pts_log, r.gf_log, r.ga_log]
+           for r in ds.club_log_totals(pages).collect()}
+    assert got == want
