@@ -828,9 +828,12 @@ def merge_all_matches(spark: SparkSession, d: str, table_root: str) -> DataFrame
     and rows of failed, shrunk or removed lines deleted; only hash buckets
     whose contents changed are rewritten.
     """
-    current = all_matches(spark, d)
-    table = KeyedTable(spark, table_root, current.schema, ["line_no", "row_pos"])
-    table.replace_all(current)
+    run = _team_run(spark, d)
+    table = KeyedTable(spark, table_root, run.rows.schema, ["line_no", "row_pos"])
+    done = table.replace_all(run.rows)
+    # the lines that failed in this run, listed beside the table's version
+    run.failures.write.mode("overwrite").parquet(
+        os.path.join(table_root, "failures", f"v={done['version']}"))
     return table.read()
 
 
