@@ -13,7 +13,7 @@ Table reading follows the usual browser/pandas conventions:
   markup; tables inside an element with inline ``display:none`` are skipped,
   as are tables without any text;
 * the header is the ``<thead>`` rows, else the leading rows made only of
-  ``<th>``; wholly blank header rows are dropped when there are several;
+  ``<th>``; wholly blank header rows are dropped;
 * ``<tfoot>`` rows follow the body; ``colspan``/``rowspan`` copy the text
   into every covered cell (a non-numeric span counts as 1, spans are capped
   at the HTML limits); short rows are padded with ``None``;
@@ -158,8 +158,7 @@ def _finish_table(table):
             head.append(body.pop(0))
     header = _expand([c for c, _ in head])
     rows = _expand([c for c, _ in body]) + _expand([c for c, _ in foot])
-    if len(header) > 1:
-        header = [r for r in header if any(r)]
+    header = [r for r in header if any(r)]
     width = max((len(r) for r in header + rows), default=0)
     if width == 0 or not any(any(r) for r in header + rows):
         return None

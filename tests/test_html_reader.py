@@ -75,3 +75,10 @@ def test_cells_report_first_anchor_text_fragments():
     cells = read_page(html)[2]
     assert cells == [(None, "team", "td", True, None,
                       [("/en/squads/0123abcd/x", "NewTown"), ("/en/squads/ffffffff/y", "Other")])]
+
+
+def test_blank_header_rows_are_ignored():
+    html = ("<table><thead><tr><th></th><th> </th></tr></thead>"
+            "<tbody><tr><td>1</td><td>2</td></tr></tbody></table>")
+    (_, _, _, header, rows), = tables(html)
+    assert header == [[], []] and rows == [["1", "2"]]
