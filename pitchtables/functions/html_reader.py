@@ -346,7 +346,8 @@ class _Reader:
                     self.end(name)
                 continue
             nxt = doc[lt + 1:lt + 2]
-            if nxt.isalpha() or nxt == "/" and doc[lt + 2:lt + 3].isalpha():
+            after = doc[lt + 2:lt + 3]
+            if not nxt or nxt.isalpha() or (nxt == "/" and (not after or after.isalpha())):
                 break   # a tag cut off by the end of the page
             if nxt in ("!", "?", "/"):
                 gt = find(">", lt)

@@ -82,3 +82,11 @@ def test_blank_header_rows_are_ignored():
             "<tbody><tr><td>1</td><td>2</td></tr></tbody></table>")
     (_, _, _, header, rows), = tables(html)
     assert header == [[], []] and rows == [["1", "2"]]
+
+
+def test_lone_angle_bracket_at_the_end_is_a_cut_off_tag():
+    for tail in ("<", "</"):
+        (_, _, _, _, rows), = tables("<table><tr><th>a</th></tr><tr><td>1079" + tail)
+        assert rows == [["1079"]]
+    (_, _, _, _, rows), = tables("<table><tr><th>a</th></tr><tr><td>1 < 2</td></tr></table>")
+    assert rows == [["1 < 2"]]
