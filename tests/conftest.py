@@ -40,7 +40,7 @@ def scratch():
 
 
 def pages_df(spark, pages):
-    """pages: list of (page_id, url, html) -> a web_pages DataFrame."""
+    """pages: list of (page_id, url, html) -> a web_pages DataFrame (pages made up by the tests)."""
     import datetime
 
     from pitchtables.sources.store import WEB_PAGES_SCHEMA

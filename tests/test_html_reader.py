@@ -2,6 +2,8 @@
 
 from pitchtables.functions.html_reader import read_page
 
+# all markup below is made up for the cases it covers, broken markup included
+
 
 def tables(html, **kw):
     return read_page(html, **kw)[0]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitchtables.functions.pages import page_reader
 from pitchtables.operators.links import name_to_id, opponent_links, player_links, squad_links
 
+# pages in these tests are made up for the cases they cover
 LEAGUE = "https://stats.example/en/comps/1/2025-2026/x"
 
 

@@ -7,6 +7,7 @@ from pitchtables.operators.tables import flat_labels, located_rows, widen
 from pitchtables.plans.presets import MATCH, PLAYER
 from pitchtables.plans.teams import read_and_locate
 
+# pages in these tests are made up for the cases they cover
 URL = "https://stats.example/en/squads/0000000a/2025-2026/A-Stats"
 
 

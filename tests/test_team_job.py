@@ -19,6 +19,7 @@ def url(i):
 
 
 def setup(spark):
+    # made-up club pages and manifest lines covering each outcome
     pages = pages_df(spark, [
         (1, url(1), LOG.format("")),                      # older fetch of url 1
         (2, url(1), LOG.format(ROW.format("2025-08-01", "W", "5") + "<tr><td></td></tr>")),
