@@ -47,6 +47,7 @@ _ATTR = re.compile(
 _COMMENT_END = re.compile(r"--!?>")
 _RAW_END = {t: re.compile(r"</%s[\t\n\f\r />]" % t, re.I) for t in ("script", "style")}
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+_SCAN = re.compile(r"<!--|<(script|style)[\t\n\f\r />]", re.I)
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 _WANTS_ATTRS = frozenset(("table", "td", "th", "a"))
@@ -362,8 +363,54 @@ class _Reader:
         self.close_row(self.stack[0])
 
 
+def _comment_bodies(doc: str) -> list[str]:
+    """Comment bodies in document order, skipping script and style content."""
+    out = []
+    pos = 0
+    n = len(doc)
+    while True:
+        m = _SCAN.search(doc, pos)
+        if m is None:
+            return out
+        if m.group(1):
+            close = _RAW_END[m.group(1).lower()].search(doc, m.end() - 1)
+            if close is None:
+                return out
+            gt = doc.find(">", close.end() - 1)
+            pos = n if gt < 0 else gt + 1
+            continue
+        lt = m.start()
+        if doc.startswith(">", lt + 4):
+            body_end, pos = lt + 4, lt + 5
+        elif doc.startswith("->", lt + 4):
+            body_end, pos = lt + 4, lt + 6
+        else:
+            c = _COMMENT_END.search(doc, lt + 4)
+            body_end, pos = (c.start(), c.end()) if c else (n, n)
+        out.append(doc[lt + 4:body_end])
+
+
+def _marked_comment_tables(html: str, markers):
+    """Tables of the first comment holding a marker and a table, with all comments.
+
+    Returns None when no such comment exists.
+    """
+    comments = _comment_bodies(html)
+    for cpos, text in enumerate(comments):
+        if "<" not in text or not any(m in text for m in markers):
+            continue
+        inner = _Reader(frozenset(), True)
+        inner.feed(text)
+        inner.finish()
+        if inner.tables:
+            ordered = sorted(inner.tables, key=lambda t: t[0])
+            return [(cpos, pos, tid, cols, rows)
+                    for pos, (_, tid, cols, rows) in enumerate(ordered)], comments
+    return None
+
+
 def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_markers=None,
-              tables=True):
+              tables=True, comment_first=False):
     """Read one page.
 
     Returns ``(tables, comments, cells)``: ``tables`` is a list of
@@ -376,7 +423,17 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
     given substrings (all comments holding markup when ``None``); a job that
     only needs one commented table then skips the others' cells entirely.
     ``tables=False`` reads only comments and cells.
+
+    ``comment_first`` serves jobs that locate a table by an exact comment id,
+    where a commented table always wins over visible ones: when a comment
+    holding one of ``comment_markers`` yields a table, only that comment's
+    tables are returned (with every comment) and the visible page is not
+    read; otherwise the page is read in full.
     """
+    if comment_first and comment_markers and tables:
+        found = _marked_comment_tables(html, comment_markers)
+        if found is not None:
+            return found[0], found[1], []
     stats = frozenset(stats)
     keep_tables = tables
     page = _Reader(stats, keep_tables)

@@ -65,12 +65,13 @@ PAGE_TYPE = T.StructType([
 ])
 
 
-def _read_one(html, stats, markers, want_tables, want_cells):
+def _read_one(html, stats, markers, want_tables, want_cells, comment_first=False):
     if html is None:
         return None, None, None, None
     try:
         tables, comments, cells = html_reader.read_page(
-            html, stats=stats, comment_markers=markers, tables=want_tables)
+            html, stats=stats, comment_markers=markers, tables=want_tables,
+            comment_first=comment_first and not want_cells)
     except Exception as exc:  # a page that cannot be read becomes an error value
         return [], [], [], f"{type(exc).__name__}: {exc}"
     table_out = [
@@ -84,14 +85,19 @@ def _read_one(html, stats, markers, want_tables, want_cells):
 
 
 def page_reader(stats=DEFAULT_CELL_STATS, comment_markers=None, want_tables=True,
-                want_cells=True):
-    """Build the Column function that reads an html column into ``PAGE_TYPE``."""
+                want_cells=True, comment_first=False):
+    """Build the Column function that reads an html column into ``PAGE_TYPE``.
+
+    ``comment_first`` (for locating by an exact comment id) skips the visible
+    page when a marked comment yields a table, which then wins anyway.
+    """
     stats = tuple(stats)
     markers = None if comment_markers is None else tuple(comment_markers)
 
     @F.pandas_udf(PAGE_TYPE)
     def read_pages(html: pd.Series) -> pd.DataFrame:
-        out = [_read_one(h, stats, markers, want_tables, want_cells) for h in html]
+        out = [_read_one(h, stats, markers, want_tables, want_cells, comment_first)
+               for h in html]
         return pd.DataFrame(out, columns=["tables", "comments", "cells", "error"])
 
     # The read is a pure function of the page, but it is declared

@@ -69,8 +69,11 @@ def read_and_locate(pages: DataFrame, preset: Preset, *keep: str,
     ``cell_stats`` asks for link cells), ``located``, ``located_by``,
     ``n_kept`` (rows left after cleaning) and the reader's ``error``.
     """
+    # an exact comment id (not a per-row one) lets the reader stop at the
+    # marked comment, since a commented table wins over visible ones
     reader = page_reader(stats=tuple(cell_stats), comment_markers=(preset.comment_marker,),
-                         want_cells=bool(cell_stats))
+                         want_cells=bool(cell_stats),
+                         comment_first=table_id is None and not cell_stats)
     src = pages.select("page_id", *keep, "html")
     read = src.select("page_id", *keep, F.col("html").isNotNull().alias("has_html"),
                       reader(F.col("html")).alias("page"))
