@@ -96,3 +96,24 @@ def test_missing_text_can_be_rendered_as_nan(spark):
     df = spark.createDataFrame([("a", None, 1), (None, "b", 2)], "x string, y string, n int")
     got = with_missing_text(df, ["x"]).collect()
     assert [tuple(r) for r in got] == [("a", None, 1), ("nan", "b", 2)]
+
+
+def test_flat_labels_agree_with_pandas_header_rules(spark, scratch):
+    import os
+
+    import pandas as pd
+
+    one = os.path.join(scratch, "one.csv")
+    with open(one, "w", encoding="utf-8") as fh:
+        fh.write("a,a,,a,b\n1,2,3,4,5\n")
+    want_one = list(pd.read_csv(one).columns)
+    assert labels_of(spark, [["a"], ["a"], [""], ["a"], ["b"]]) == want_one
+
+    two = os.path.join(scratch, "two.csv")
+    with open(two, "w", encoding="utf-8") as fh:
+        fh.write(",,Playing Time,Playing Time,Per 90\nPlayer,Pos,MP,Min,Gls\n1,2,3,4,5\n")
+    cols = pd.read_csv(two, header=[0, 1]).columns
+    want_two = ["_".join(level for level in col).strip("_") for col in cols]
+    header = [["", "Player"], ["", "Pos"], ["Playing Time", "MP"], ["Playing Time", "Min"],
+              ["Per 90", "Gls"]]
+    assert labels_of(spark, header) == want_two
