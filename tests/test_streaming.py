@@ -104,3 +104,28 @@ def test_merge_ends_equal_to_a_fresh_run(spark, data_root, scratch):
     fresh = ds.all_matches(spark, small)
     assert rows(again.drop("extra")) == rows(fresh.drop("extra"))
     assert again.count() == fresh.count()
+
+
+def test_keyed_table_snapshots_keep_the_same_state(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from pitchtables.streaming import keyed_table
+
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
+    table = keyed_table.KeyedTable(spark, os.path.join(scratch, "t"),
+                                   spark.createDataFrame([], "k string, v long").schema, ["k"], 4)
+
+    def keep_max(old, new):
+        both = old.unionByName(new.select(old.columns))
+        return both.groupBy("k", "bucket").agg(F.max("v").alias("v"))
+
+    want = {}
+    for batch in range(8):
+        rows = [(f"k{(batch * 3 + i) % 11}", batch * 10 + i) for i in range(5)]
+        for k, v in rows:
+            want[k] = max(want.get(k, v), v)
+        table.upsert(spark.createDataFrame(rows, "k string, v long"), batch, keep_max)
+    # a replay of the last batch (same batch id, same rows) changes nothing
+    table.upsert(spark.createDataFrame(rows, "k string, v long"), 7, keep_max)
+    assert os.path.isdir(os.path.join(scratch, "t", "snapshots"))
+    assert {r.k: r.v for r in table.read().collect()} == want
