@@ -380,6 +380,14 @@ def _comment_bodies(doc: str) -> list[str]:
             pos = n if gt < 0 else gt + 1
             continue
         lt = m.start()
+        opened = doc.rfind("<", pos, lt)
+        if opened > doc.rfind(">", pos, lt) and doc[opened + 1:opened + 2].isalpha():
+            # the marker sits inside a tag (an attribute value): skip that tag
+            tag = _TAG.match(doc, opened)
+            if tag is None:
+                return out
+            pos = tag.end()
+            continue
         if doc.startswith(">", lt + 4):
             body_end, pos = lt + 4, lt + 5
         elif doc.startswith("->", lt + 4):
@@ -434,6 +442,8 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
         found = _marked_comment_tables(html, comment_markers)
         if found is not None:
             return found[0], found[1], []
+    if not tables and not stats:
+        return [], _comment_bodies(html), []   # only the comments are wanted
     stats = frozenset(stats)
     keep_tables = tables
     page = _Reader(stats, keep_tables)

@@ -92,3 +92,19 @@ def test_lone_angle_bracket_at_the_end_is_a_cut_off_tag():
         assert rows == [["1079"]]
     (_, _, _, _, rows), = tables("<table><tr><th>a</th></tr><tr><td>1 < 2</td></tr></table>")
     assert rows == [["1 < 2"]]
+
+
+def test_fast_comment_scan_agrees_with_full_read():
+    docs = ['<p title="a<!--b">x</p><!--c-->', "a < b <!--c-->", '<script>"<!--"</script><!--d-->',
+            "<style>a</style  ><!--e-->", "<SCRIPT>x<!--y--></SCRIPT><!--z-->", "<!-- open"]
+    for doc in docs:
+        assert read_page(doc, stats=(), tables=False)[1] == read_page(doc)[1]
+
+
+def test_comment_first_returns_the_marked_comment_only():
+    doc = ('<table><tr><th>Date</th></tr><tr><td>v</td></tr></table>'
+           '<!-- x --><!-- <table id="matchlogs_for"><tr><th>Date</th></tr><tr><td>c</td></tr></table> -->')
+    tables_, comments, _ = read_page(doc, stats=(), comment_markers=('id="matchlogs_for"',),
+                                     comment_first=True)
+    assert [(t[0], t[1], t[2]) for t in tables_] == [(1, 0, "matchlogs_for")]
+    assert comments == read_page(doc)[1]
