@@ -418,7 +418,7 @@ def _marked_comment_tables(html: str, markers):
 
 
 def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_markers=None,
-              tables=True, comment_first=False):
+              tables=True, comment_first=False, visible=True):
     """Read one page.
 
     Returns ``(tables, comments, cells)``: ``tables`` is a list of
@@ -436,12 +436,16 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
     where a commented table always wins over visible ones: when a comment
     holding one of ``comment_markers`` yields a table, only that comment's
     tables are returned (with every comment) and the visible page is not
-    read; otherwise the page is read in full.
+    read; otherwise the page is read in full.  ``visible=False`` (with
+    ``comment_first``) never reads the visible page: only the marked
+    comment's tables can come back.
     """
     if comment_first and comment_markers and tables:
         found = _marked_comment_tables(html, comment_markers)
         if found is not None:
             return found[0], found[1], []
+        if not visible:
+            return [], _comment_bodies(html), []
     if not tables and not stats:
         return [], _comment_bodies(html), []   # only the comments are wanted
     stats = frozenset(stats)

@@ -65,13 +65,14 @@ PAGE_TYPE = T.StructType([
 ])
 
 
-def _read_one(html, stats, markers, want_tables, want_cells, comment_first=False):
+def _read_one(html, stats, markers, want_tables, want_cells, comment_first=False,
+              visible=True):
     if html is None:
         return None, None, None, None
     try:
         tables, comments, cells = html_reader.read_page(
             html, stats=stats, comment_markers=markers, tables=want_tables,
-            comment_first=comment_first and not want_cells)
+            comment_first=comment_first and not want_cells, visible=visible)
     except Exception as exc:  # a page that cannot be read becomes an error value
         return [], [], [], f"{type(exc).__name__}: {exc}"
     table_out = [
@@ -85,18 +86,19 @@ def _read_one(html, stats, markers, want_tables, want_cells, comment_first=False
 
 
 def page_reader(stats=DEFAULT_CELL_STATS, comment_markers=None, want_tables=True,
-                want_cells=True, comment_first=False):
+                want_cells=True, comment_first=False, visible=True):
     """Build the Column function that reads an html column into ``PAGE_TYPE``.
 
     ``comment_first`` (for locating by an exact comment id) skips the visible
-    page when a marked comment yields a table, which then wins anyway.
+    page when a marked comment yields a table, which then wins anyway;
+    ``visible=False`` never reads the visible page.
     """
     stats = tuple(stats)
     markers = None if comment_markers is None else tuple(comment_markers)
 
     @F.pandas_udf(PAGE_TYPE)
     def read_pages(html: pd.Series) -> pd.DataFrame:
-        out = [_read_one(h, stats, markers, want_tables, want_cells, comment_first)
+        out = [_read_one(h, stats, markers, want_tables, want_cells, comment_first, visible)
                for h in html]
         return pd.DataFrame(out, columns=["tables", "comments", "cells", "error"])
 

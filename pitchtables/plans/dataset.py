@@ -152,7 +152,8 @@ def html_comments(spark: SparkSession, d: str) -> DataFrame:
 def table_from_comment(spark: SparkSession, d: str, table_id: str = "matchlogs_for") -> DataFrame:
     """The first table of the first usable comment carrying ``id="<table_id>"``."""
     marker = f'id="{table_id}"'
-    read = _read(_pages(spark, d), stats=(), comment_markers=(marker,), want_cells=False)
+    read = _read(_pages(spark, d), stats=(), comment_markers=(marker,), want_cells=False,
+                 comment_first=True, visible=False)
     t = read.select("page_id", table_in_comment(F.col("page"), id_marker(table_id)).alias("t"))
     return t.where(F.col("t").isNotNull()).select(
         "page_id", F.col("t.comment_pos").alias("comment_pos"),
