@@ -100,3 +100,59 @@ def test_club_log_totals_match_a_count_in_python(spark, small_dir):
     got = {(r.team_id, r.comp): [r.mp_log, r.pts_log, r.gf_log, r.ga_log]
            for r in ds.club_log_totals(pages).collect()}
     assert got == want
+
+
+def test_locate_matches_the_rules_applied_in_python(spark):
+    import random
+
+    from conftest import pages_df
+    from pyspark.sql import functions as F
+
+    from pitchtables.functions.html_reader import read_page
+    from pitchtables.plans.presets import MATCH
+    from pitchtables.plans.teams import read_and_locate
+
+    # made-up pages mixing decoys, marker variants, hidden tables and scripts
+    rng = random.Random(11)
+    headers = [["Key", "Value"], ["Poss"], ["Date", "Result"], ["Player", "Round"], ["x", "y"]]
+    ids = ['id="matchlogs_for"', 'id="matchlogs_for_2"', "id='matchlogs_for'",
+           'data-id="matchlogs_for"', 'id="other"', ""]
+
+    def table(attr=""):
+        head = "".join(f"<th>{h}</th>" for h in rng.choice(headers))
+        return f"<table {attr}><tr>{head}</tr><tr><td>{rng.randint(0, 9)}</td></tr></table>"
+
+    pages = []
+    for pid in range(120):
+        parts = []
+        for _ in range(rng.randint(0, 5)):
+            kind = rng.randrange(5)
+            if kind == 0:
+                parts.append(table())
+            elif kind == 1:
+                parts.append(f"<!-- {table(rng.choice(ids))} -->")
+            elif kind == 2:
+                parts.append(f"<!-- {rng.choice(ids)} no table -->")
+            elif kind == 3:
+                parts.append(f'<div style="display:none">{table()}</div>')
+            else:
+                parts.append('<script>var s = "<!-- id=\\"matchlogs_for\\" <table>";</script>')
+        pages.append((pid, "https://stats.example/x", "<html>" + "".join(parts) + "</html>"))
+
+    def python_rule(html):
+        tables, comments, _ = read_page(html, stats=())
+        for t in tables:
+            if t[0] is not None and t[1] == 0 and 'id="matchlogs_for"' in comments[t[0]]:
+                return ("comment", t[0], t[1])
+        for t in tables:
+            if t[0] is None and any(k in (text or "") for col in t[3] for text in col
+                                    for k in MATCH.keywords):
+                return ("columns", None, t[1])
+        return (None, None, None)
+
+    found = read_and_locate(pages_df(spark, pages), MATCH).select(
+        "page_id", "located_by",
+        F.when(F.col("located_by") == "comment", F.col("located.comment_pos")).alias("c"),
+        F.col("located.table_pos").alias("t")).collect()
+    got = {r.page_id: (r.located_by, r.c, r.t) for r in found}
+    assert got == {pid: python_rule(html) for pid, _, html in pages}
