@@ -30,6 +30,7 @@ def connected_ids(links: DataFrame) -> DataFrame:
         .select("name", "team_id").distinct().checkpoint()
     labels = edges.groupBy("team_id").agg(F.col("team_id").alias("label")) \
         .select("team_id", "label")
+    previous = None
     for step in range(1, MAX_ROUNDS + 1):
         name_label = edges.join(labels, "team_id").groupBy("name").agg(F.min("label").alias("nl"))
         proposed = edges.join(name_label, "name").groupBy("team_id").agg(F.min("nl").alias("new"))
@@ -40,7 +41,11 @@ def connected_ids(links: DataFrame) -> DataFrame:
             updated = updated.checkpoint()
         else:
             updated = updated.persist()
-        changed = updated.where(F.col("moved")).limit(1).count()
+        # a full pass, so this round is wholly cached before the last one goes
+        changed = updated.agg(F.max(F.col("moved").cast("int"))).first()[0] or 0
+        if previous is not None:
+            previous.unpersist()     # the new round is materialised; drop the old one
+        previous = updated
         labels = updated.select("team_id", "label")
         if changed == 0:
             break
