@@ -51,6 +51,7 @@ _SCAN = re.compile(r"<!--|<(script|style)[\t\n\f\r />]", re.I)
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 _WANTS_ATTRS = frozenset(("table", "td", "th", "a"))
+_CLOSES_CAPTION = frozenset(("tr", "td", "th", "thead", "tbody", "tfoot", "col", "colgroup"))
 
 
 def _attrs(raw: str) -> dict:
@@ -230,6 +231,8 @@ class _Reader:
         attrs = _attrs(raw) if raw and (tag in _WANTS_ATTRS or "display" in raw) else {}
         hidden = _hidden(attrs) if attrs else False
         table = self.stack[-1]
+        if table.in_caption and tag in _CLOSES_CAPTION:
+            table.in_caption = False   # a row, cell or section closes an open caption
         if tag == "td" or tag == "th":
             self.close_cell(table)
             if table.row is None:
@@ -271,6 +274,8 @@ class _Reader:
     def end(self, tag):
         self.tagno += 1
         table = self.stack[-1]
+        if table.in_caption and tag in _CLOSES_CAPTION:
+            table.in_caption = False   # a row, cell or section closes an open caption
         if tag == "td" or tag == "th":
             self.close_cell(table)
         elif tag == "tr":

@@ -108,3 +108,8 @@ def test_comment_first_returns_the_marked_comment_only():
                                      comment_first=True)
     assert [(t[0], t[1], t[2]) for t in tables_] == [(1, 0, "matchlogs_for")]
     assert comments == read_page(doc)[1]
+
+
+def test_unclosed_caption_ends_at_the_first_row():
+    (_, _, _, header, rows), = tables("<table><caption>Scores<tr><th>a</th></tr><tr><td>1</td></tr></table>")
+    assert header == [["a"]] and rows == [["1"]]
