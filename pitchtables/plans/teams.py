@@ -102,9 +102,9 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
     # one row per manifest line: broadcast it (after a row count) so the page
     # side - the heavy one - is never shuffled or broadcast for these joins
     with_page = broadcast_if_small(line_pages(lines, pages), rows_bound_of=lines)
-    wanted = with_page.where(F.col("club_page").isNotNull()).select(
-        F.col("club_page").alias("page_id"))
-    stored = pages.join(wanted, "page_id", "left_semi")
+    # the same broadcast lines table serves the semi-join and the tagging join,
+    # so its exchange (and the stored-id aggregate behind it) is built once
+    stored = pages.join(with_page, pages["page_id"] == with_page["club_page"], "left_semi")
     found = read_and_locate(stored, preset).withColumnRenamed("page_id", "club_page")
 
     status = (with_page.join(found.select("club_page", "has_html", "located_by", "n_kept"),
@@ -114,9 +114,8 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
                              "no_page")
                       .when(F.col("located_by").isNull(), "no_table").alias("reason")))
 
-    tables = found.select("club_page", "located").join(
-        with_page.select("club_page", *keys, F.col("team_name").alias("team"), "team_id"),
-        "club_page")
+    tables = found.select("club_page", "located").join(with_page, "club_page").select(
+        "club_page", "located", *keys, F.col("team_name").alias("team"), "team_id")
     cells = located_rows(tables, *keys, "team", "team_id")
     rows = widen(cells, preset.labels, *keys, "row_pos", *TAGS, hide=TAGS)
     failures = status.where(F.col("reason").isNotNull()).select(
