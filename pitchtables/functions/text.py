@@ -14,9 +14,13 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
-# Leading/trailing Unicode white space, including the separators U+001C-U+001F
-# that Python's str.strip() also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Unicode white space as Python's str.strip() removes it: tab, line feed,
+# vertical tab, form feed, carriage return, the separators U+001C-U+001F,
+# space, U+0085, no-break space U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 _NON_ALNUM = re.compile(r"[\W_]+")
 
@@ -30,7 +34,7 @@ def missing_tokens() -> Column:
 
 def trim_unicode(c: Column) -> Column:
     """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def null_if_missing(c: Column) -> Column:
