@@ -474,9 +474,9 @@ def label_discovery(spark: SparkSession, d: str) -> DataFrame:
 def locate_method_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per preset, how many manifest lines' tables were found in a comment, visibly or not."""
     pages = _pages(spark, d)
-    lines = teams.line_pages(_manifest(spark, d).select("line_no", "url"), pages)
-    wanted = lines.where(F.col("club_page").isNotNull()).select(F.col("club_page").alias("page_id"))
-    stored = pages.join(wanted, "page_id", "left_semi")
+    manifest = _manifest(spark, d).select("line_no", "url")
+    lines = store.broadcast_if_small(teams.line_pages(manifest, pages), rows_bound_of=manifest)
+    stored = pages.join(lines, pages["page_id"] == lines["club_page"], "left_semi")
     read = _read(stored, stats=(), comment_markers=(MATCH.comment_marker, PLAYER.comment_marker),
                  want_cells=False)
     per_page = read.select(
