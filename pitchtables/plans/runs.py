@@ -65,9 +65,13 @@ def run_league_standings(spark: SparkSession, pages_path: str, comps_path: str,
                          out_dir: str) -> dict:
     """Every competition's standings as CSV, with the competitions lacking page or table."""
     run = lg.standings(store.competitions(spark, comps_path), store.web_pages(spark, pages_path))
-    csvio.write_csv(run.rows, os.path.join(out_dir, "standings"))
-    csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
-    return {"failed_competitions": run.failures.count()}
+    run.located.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        csvio.write_csv(run.rows, os.path.join(out_dir, "standings"))
+        csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
+        return {"failed_competitions": run.failures.count()}
+    finally:
+        run.located.unpersist()
 
 
 def run_build_manifest(spark: SparkSession, pages_path: str, comps_path: str,

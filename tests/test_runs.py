@@ -34,3 +34,14 @@ def test_manifest_load_quarantines_problem_lines(spark, small_dir, scratch):
     good = spark.read.parquet(os.path.join(out, "manifest")).count()
     bad = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert good == counts.get(None, 0) and good + bad == sum(counts.values())
+
+
+def test_standings_run_writes_standings_and_failures(spark, small_dir, scratch):
+    out = os.path.join(scratch, "standings")
+    summary = runs.run_league_standings(spark, os.path.join(small_dir, "web_pages.parquet"),
+                                        os.path.join(small_dir, "competitions.parquet"), out)
+    rows = csvio.read_csv_text(spark, os.path.join(out, "standings"))
+    assert rows.count() > 0 and "Pts_MP" in rows.columns
+    assert csvio.read_csv_text(spark, os.path.join(out, "failures"),
+                               ["comp_id", "url", "page_id", "reason"]).count() == \
+        summary["failed_competitions"]
