@@ -476,7 +476,8 @@ def locate_method_counts(spark: SparkSession, d: str) -> DataFrame:
     pages = _pages(spark, d)
     manifest = _manifest(spark, d).select("line_no", "url")
     lines = store.broadcast_if_small(teams.line_pages(manifest, pages), rows_bound_of=manifest)
-    stored = pages.join(lines, pages["page_id"] == lines["club_page"], "left_semi")
+    stored = pages.alias("p").join(lines.alias("w"),
+                                   F.col("p.page_id") == F.col("w.club_page"), "left_semi")
     read = _read(stored, stats=(), comment_markers=(MATCH.comment_marker, PLAYER.comment_marker),
                  want_cells=False)
     per_page = read.select(

@@ -89,11 +89,15 @@ def run_season(spark: SparkSession, pages_path: str, comps_path: str, out_dir: s
     """League pages -> manifest -> every team's match log, all written out."""
     pages = store.web_pages(spark, pages_path)
     built = lg.build_manifest(store.competitions(spark, comps_path), pages)
-    built_path = os.path.join(out_dir, "manifest")
-    csvio.write_csv(built.orderBy("page_id", "first_pos").select("team_name", "team_id", "url"),
-                    built_path, single_file=True)
-    run = teams.team_tables(built, pages, MATCH, keys=("page_id", "first_pos"))
-    return _write_team_run(run, out_dir, strict)
+    built.persist(StorageLevel.MEMORY_AND_DISK)    # league pages are read once for both uses
+    try:
+        built_path = os.path.join(out_dir, "manifest")
+        csvio.write_csv(built.orderBy("page_id", "first_pos").select("team_name", "team_id", "url"),
+                        built_path, single_file=True)
+        run = teams.team_tables(built, pages, MATCH, keys=("page_id", "first_pos"))
+        return _write_team_run(run, out_dir, strict)
+    finally:
+        built.unpersist()
 
 
 def run_manifest_load(spark: SparkSession, manifest_path: str, out_dir: str) -> dict:

@@ -104,7 +104,8 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
     with_page = broadcast_if_small(line_pages(lines, pages), rows_bound_of=lines)
     # the same broadcast lines table serves the semi-join and the tagging join,
     # so its exchange (and the stored-id aggregate behind it) is built once
-    stored = pages.join(with_page, pages["page_id"] == with_page["club_page"], "left_semi")
+    stored = pages.alias("p").join(with_page.alias("w"),
+                                   F.col("p.page_id") == F.col("w.club_page"), "left_semi")
     found = read_and_locate(stored, preset).withColumnRenamed("page_id", "club_page")
 
     status = (with_page.join(found.select("club_page", "has_html", "located_by", "n_kept"),

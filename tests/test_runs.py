@@ -45,3 +45,12 @@ def test_standings_run_writes_standings_and_failures(spark, small_dir, scratch):
     assert csvio.read_csv_text(spark, os.path.join(out, "failures"),
                                ["comp_id", "url", "page_id", "reason"]).count() == \
         summary["failed_competitions"]
+
+
+def test_season_run_writes_manifest_and_rows(spark, small_dir, scratch):
+    out = os.path.join(scratch, "season")
+    summary = runs.run_season(spark, os.path.join(small_dir, "web_pages.parquet"),
+                              os.path.join(small_dir, "competitions.parquet"), out)
+    manifest = csvio.read_csv_text(spark, os.path.join(out, "manifest"))
+    assert manifest.columns == ["team_name", "team_id", "url"] and manifest.count() > 0
+    assert csvio.read_csv_text(spark, os.path.join(out, "rows")).count() == summary["n_rows"]
