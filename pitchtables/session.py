@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Pages are tens to hundreds of KB: keep Arrow batches to the page reader small
@@ -28,16 +27,27 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder for tables between steps: ``spark.checkpoint.dir``, which the cluster shares.
 
-    When the session names none - a local run or a test - a fresh folder is
-    made under the system temporary directory and recorded in the session, so
-    every job of the run shares it.
+    Where the session names none, it is set to a new folder under the warehouse location,
+    which executors see as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="pitchtables-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/steps-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    The table cuts the lineage: a lost executor costs a re-read, not a recomputation, and
+    later steps all see the same rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
