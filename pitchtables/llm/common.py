@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchtables.session import checkpoint_root
-
 #: ASCII punctuation and control characters become spaces, A-Z become a-z; digits, letters
 #: and every byte of a non-ASCII character stay.
 FOLD = bytes(ord(chr(i).lower()) if i < 128 and chr(i).isalnum() else i if i >= 128 else 32
              for i in range(256))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The table cuts the lineage: a lost executor costs a re-read, not a
-    recomputation, and later steps all see the same rows.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
+#: Words of 64 bits in the filter of :func:`few_rows`.
+FILTER_WORDS = 1 << 18
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def few_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``doc_id, text`` rows whose id is in ``ids``, and a few others.
+
+    Ids are looked up in a bit filter of at most ``FILTER_WORDS`` rows whatever the input, so
+    it may be broadcast and texts that are not wanted stay out of later shuffles; as the
+    filter fills up it only lets more of them through.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
+    word, bit = (slot / 64).cast("int").alias("word"), (slot % 64).cast("int").alias("bit")
+    words = (ids.select(word, bit).groupBy("word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    return (docs.select("doc_id", "text", word, bit).join(F.broadcast(words), "word")
+            .filter(F.expr("(shiftright(bits, bit) & 1L) = 1L")).select("doc_id", "text"))
 
 
 def text_bytes(column: str = "text") -> Column:

@@ -21,13 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchtables.llm.common import shuffle_partitions, stored, text_bytes
+from pitchtables.llm.common import few_rows, shuffle_partitions, text_bytes
+from pitchtables.session import stored
 
 FINGERPRINT_BITS = 48
 #: Documents in one block of the exchange; bounds a task's memory to a few MB.
 BLOCK_ROWS = 65_536
-#: Words of 64 bits in the filter that keeps unsuspected texts out of the shuffle.
-FILTER_WORDS = 1 << 18
 
 BLOCK_SCHEMA = ("block string, owner int, n int, codes binary, "
                 "doc_ids array<bigint>, digests array<binary>")
@@ -140,21 +139,6 @@ def duplicate_fingerprints(docs: DataFrame) -> DataFrame:
                   "fingerprint-suspects")
 
 
-def _suspect_texts(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Texts of the suspects and of a few others: ids are looked up in a bit filter of fixed size.
-
-    The filter holds at most ``FILTER_WORDS`` rows whatever the input, so it may be broadcast;
-    as it fills up it only lets more texts through.
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS * 64))
-    word, bit = (slot / 64).cast("int").alias("word"), (slot % 64).cast("int").alias("bit")
-    words = (marks.filter("suspect").select(word, bit)
-             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
-    keyed = docs.select("doc_id", text_bytes().alias("text"), word, bit)
-    return (keyed.join(F.broadcast(words), "word")
-            .filter(F.expr("(shiftright(bits, bit) & 1L) = 1L")).select("doc_id", "text"))
-
-
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of equal texts, one row per input row.
 
@@ -167,7 +151,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result.
     """
     marks = duplicate_fingerprints(docs)
-    groups = (_suspect_texts(docs, marks).mapInArrow(_lower, "doc_id bigint, body binary")
+    suspects = few_rows(docs, marks.filter("suspect")).select("doc_id", text_bytes().alias("text"))
+    groups = (suspects.mapInArrow(_lower, "doc_id bigint, body binary")
               .groupBy("body").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .filter("group_size > 1")
               .select(F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "group_size"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtables.llm import exact_dedup, piece_bpe, quality
+from pitchtables.llm import decontamination, exact_dedup, near_dedup, piece_bpe, quality, toxicity
 from pitchtables.llm.common import training_row
 
 #: Quality score from which a document is kept.
@@ -48,3 +48,22 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with its nearest labelled examples."""
+    docs = _table(spark, data_dir, "documents")
+    index = toxicity.train(docs, _table(spark, data_dir, "labels"))
+    return toxicity.toxicity(docs, index).select(
+        "doc_id", (~training_row()).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=2, similarity=0.8)
