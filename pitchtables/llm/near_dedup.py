@@ -29,7 +29,7 @@ from pitchtables.session import stored
 BANDS, ROWS = 32, 4
 RING_BITS = 20
 #: Leaders of a bucket in the first pass.
-LEADERS = 8
+LEADERS = 2
 #: Shingles whose slices are gathered at a time.
 CHUNK = 8192
 
@@ -138,8 +138,9 @@ def _links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFr
     """Connect the members of all buckets: ``a, b`` links that join each group of alike nodes."""
     links, leaders = None, LEADERS
     while True:
-        # A node leads a bucket if its hash for that bucket is low enough; everybody leads a small one.
-        share = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 30)) / float(1 << 30)
+        # A node leads a bucket if its hash is low enough for the bucket's size; both lead a pair. The
+        # hash is the same in all buckets, so that a large group has the same few leaders everywhere.
+        share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
         heads = members.where(share * F.col("size") < leaders)
         pairs = (heads.select("bucket", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
                  .join(members.select("bucket", F.col("node").alias("b"), "n", "label"), "bucket")
@@ -158,7 +159,7 @@ def _links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFr
         open_ = (rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low <> high").select("bucket"))
         members = stored(rest.join(open_, "bucket").select("bucket", "node", "n", "size", "label"), "near-buckets")
-        links, leaders = found, leaders * 8
+        links, leaders = found, leaders * 4
         if members.isEmpty():
             return groups
 

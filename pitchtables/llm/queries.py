@@ -6,12 +6,15 @@ Every function takes ``(spark, data_dir)`` and reads the Parquet tables there.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtables.llm import decontamination, exact_dedup, near_dedup, piece_bpe, quality, toxicity
+from pitchtables.llm import (decontamination, exact_dedup, language_model, near_dedup, packing,
+                             personal_data, piece_bpe, quality, toxicity, warc)
 from pitchtables.llm.common import training_row
+from pitchtables.session import checkpoint_root
 
 #: Quality score from which a document is kept.
 KEEP_QUALITY = 0.3
@@ -67,3 +70,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=2, similarity=0.8)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"))
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(places(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        places(F.concat("base", "added")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' piece ids, packed into rows of equal length."""
+    return packing.packed_rows(_table(spark, data_dir, "documents"), piece_model())
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read their records back."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    return warc.records(warc.read_chunks(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "chunks")
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, next to a plain word-share score."""
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), training_row(fold=1))
+    return scored.select("doc_id", (~training_row(fold=1)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
