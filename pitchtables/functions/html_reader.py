@@ -33,10 +33,6 @@ from __future__ import annotations
 import re
 from html import unescape
 
-# HTML's own upper bounds for spans (colspan <= 1000, rowspan <= 65534).
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
-
 # data-stat values whose cells are reported with their anchors.
 DEFAULT_CELL_STATS = ("team", "opponent", "player")
 
@@ -241,8 +237,8 @@ class _Reader:
             colspan = attrs.get("colspan")
             rowspan = attrs.get("rowspan")
             table.cell = [
-                [], 1 if colspan is None else min(_span(colspan), MAX_COLSPAN),
-                1 if rowspan is None else min(_span(rowspan), MAX_ROWSPAN), tag == "th",
+                [], 1 if colspan is None else _span(colspan),
+                1 if rowspan is None else _span(rowspan), tag == "th",
                 hidden, stat if stat in self.stats else None, []]
         elif tag == "tr":
             self.close_row(table)

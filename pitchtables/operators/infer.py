@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 _INT = r"^[+-]?[0-9]+$"
 _NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_BOOL = ("True", "False", "TRUE", "FALSE", "true", "false")
-_TRUE = ("True", "TRUE", "true")
+_BOOL = ("True", "False")
 
 TYPE_ORDER = ("bigint", "double", "boolean", "string")
 
@@ -48,11 +47,14 @@ def infer_label_types(pairs: DataFrame, html: bool = True) -> DataFrame:
     agg = (pairs.where(v.isNotNull()).groupBy("label")
            .agg(F.count(F.lit(1)).alias("n_values"),
                 F.bool_and(num.rlike(_INT)).alias("all_int"),
+                F.bool_and(num.try_cast("bigint").isNotNull()).alias("all_fit"),
                 F.bool_and(num.rlike(_NUM)).alias("all_num"),
                 F.bool_and(v.isin(*_BOOL)).alias("all_bool")))
     return agg.select(
         "label",
-        F.when(F.col("all_int"), "bigint").when(F.col("all_num"), "double")
+        F.when(F.col("all_int") & F.col("all_fit"), "bigint")
+        .when(F.col("all_int"), "string")  # too long for a bigint: digits would be lost
+        .when(F.col("all_num"), "double")
         .when(F.col("all_bool"), "boolean").otherwise("string").alias("data_type"),
         F.col("n_values").cast("long"))
 
@@ -71,7 +73,7 @@ def convert(value: Column, data_type: str, html: bool = True) -> Column:
     if data_type in ("bigint", "double"):
         return (number_text(value, html)).try_cast(data_type)
     if data_type == "boolean":
-        return F.when(value.isNotNull(), value.isin(*_TRUE))
+        return F.when(value.isNotNull(), value == "True")
     return value
 
 

@@ -15,7 +15,7 @@ from pitchtables.functions.text import PLAYER_ID_PATTERN, first_id, trim_unicode
 from pitchtables.sources.store import INJURY_FIELDS
 
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _MDY = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
 _COUNT = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)"
 _SHORT_SEASON = r"^([0-9]{2})/([0-9]{2})$"
@@ -29,7 +29,7 @@ def blank_to_null(c: Column) -> Column:
 def parse_date(c: Column) -> Column:
     """``YYYY-MM-DD``, ``DD/MM/YYYY`` or ``Mon D, YYYY``; anything else NULL."""
     return (F.when(c.rlike(_ISO), F.try_to_date(c, "yyyy-MM-dd"))
-            .when(c.rlike(_DMY), F.try_to_date(c, "d/M/yyyy"))
+            .when(c.rlike(_DMY), F.try_to_date(c, "dd/MM/yyyy"))
             .when(c.rlike(_MDY), F.try_to_date(
                 F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 2)),
                          F.substring(c, 4, 100)), "MMM d, yyyy")))

@@ -663,7 +663,8 @@ def standings_vs_match_logs(spark: SparkSession, d: str) -> DataFrame:
 
 def team_manifest_build(spark: SparkSession, d: str) -> DataFrame:
     """The team manifest rebuilt from every competition's league page links."""
-    return lg.build_manifest(_comps(spark, d), _pages(spark, d), BASE_URL, SEASON)
+    return (lg.build_manifest(_comps(spark, d), _pages(spark, d), BASE_URL, SEASON)
+            .orderBy("page_id", "first_pos"))
 
 
 def league_to_match_logs(spark: SparkSession, d: str) -> DataFrame:

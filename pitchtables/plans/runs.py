@@ -41,13 +41,13 @@ def _write_team_run(run: teams.TeamRun, out_dir: str, strict: bool) -> dict:
     run.found.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = teams.run_summary(run).first().asDict()
+        if strict and summary["n_ok"] == 0:  # before anything written earlier is replaced
+            raise NoSuccessError(f"no manifest line had a locatable table: {summary}")
         csvio.write_csv(run.rows, os.path.join(out_dir, "rows"))
         csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
         csvio.write_csv(teams.row_counts(run), os.path.join(out_dir, "row_counts"))
     finally:
         run.found.unpersist()
-    if strict and summary["n_ok"] == 0:
-        raise NoSuccessError(f"no manifest line had a locatable table: {summary}")
     return summary
 
 

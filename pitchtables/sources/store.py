@@ -57,7 +57,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def web_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The fetch log, spread over the cluster when its files give too few splits."""
+    """The fetch log, spread over the cluster by page."""
     return spread(read_table(spark, path, WEB_PAGES_SCHEMA))
 
 
@@ -116,15 +116,11 @@ def broadcast_if_small(df: DataFrame, rows_bound_of: DataFrame | None = None,
 
 
 def spread(scan: DataFrame, key: str = "page_id") -> DataFrame:
-    """Hash-spread a file scan over the cluster when its files give too few splits.
+    """Deal pages out over the cluster by their id, however few files or row groups hold them.
 
-    A large fetch log arrives in many file splits and is left alone (no
-    shuffle); a small one (a single row group) would otherwise run the page
-    reader in one task.  Only call it on a bare scan: counting the partitions
-    of a scan plans no job, while on a plan with exchanges it would run them.
-    Columns a query does not use are pruned through the repartition.
+    The number of partitions is stated, so that adaptive execution doesn't merge them again:
+    reading a page costs far more than its bytes suggest.
     """
-    target = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < target:
-        return scan.repartition(target, key)
-    return scan
+    spark = scan.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return scan.repartition(tasks, key)
