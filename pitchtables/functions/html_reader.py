@@ -36,14 +36,18 @@ from html import unescape
 # data-stat values whose cells are reported with their anchors.
 DEFAULT_CELL_STATS = ("team", "opponent", "player")
 
-_TAG = re.compile(r"<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
+# What stands in a tag behind its name; a quote opens a value only right after "=".
+_INSIDE = r"(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|(?![\"'])))*+"
+_TAG = re.compile(r"<(/?)([A-Za-z][^\t\n\f\r />]*+)(" + _INSIDE + ")>")
 _ATTR = re.compile(
     r"([^\t\n\f\r /=>][^\t\n\f\r /=>]*)"
     r"(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]+)))?")
 _COMMENT_END = re.compile(r"--!?>")
 _RAW_END = {t: re.compile(r"</%s[\t\n\f\r />]" % t, re.I) for t in ("script", "style")}
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
-_SCAN = re.compile(r"<!--|<(script|style)[\t\n\f\r />]", re.I)
+_RAW_START = re.compile(r"<(script|style)[\t\n\f\r />]", re.I)
+# Text and whole tags up to the next comment, script or style.
+_PLAIN = re.compile(r"(?:[^<]++|<(?!!--|/?[A-Za-z])|<(?!(?:script|style)[\t\n\f\r />])/?[A-Za-z]" + _INSIDE + ">)*+", re.I)
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 _WANTS_ATTRS = frozenset(("table", "td", "th", "a"))
@@ -78,13 +82,13 @@ def _hidden(attrs: dict) -> bool:
     return bool(style) and "display:none" in style.replace(" ", "")
 
 
-# A cell is [text parts, colspan, rowspan, is_th, hidden, stat, anchors];
+# A cell is [text parts, colspan, rowspan, is_th, hidden, stat, anchors, hidden elements around it];
 # a row is [section, hidden, cells].
 class _Table:
     __slots__ = ("seq", "table_id", "hidden", "section", "row", "cell", "rows",
-                 "in_caption", "pseudo")
+                 "in_caption", "pseudo", "around")
 
-    def __init__(self, seq, table_id, hidden, pseudo=False):
+    def __init__(self, seq, table_id, hidden, pseudo=False, around=0):
         self.seq = seq
         self.table_id = table_id
         self.hidden = hidden
@@ -94,6 +98,7 @@ class _Table:
         self.cell = None
         self.rows = []
         self.in_caption = False
+        self.around = around    # hidden elements open where the table starts
 
 
 def _expand(rows):
@@ -195,6 +200,7 @@ class _Reader:
         if table is self.stack[-1]:
             self.close_anchor()
         table.cell = None
+        del self.hidden[cell[7]:]   # hidden elements end with the cell they were opened in
         if cell[5] is not None:
             self.cells.append((cell[5], "th" if cell[3] else "td", not table.pseudo,
                                table.table_id, cell[6]))
@@ -216,6 +222,7 @@ class _Reader:
     def close_table(self):
         table = self.stack.pop()
         self.close_row(table)
+        del self.hidden[table.around:]
         if not table.hidden and self.keep_tables:
             done = _finish_table(table)
             if done is not None:
@@ -239,7 +246,7 @@ class _Reader:
             table.cell = [
                 [], 1 if colspan is None else _span(colspan),
                 1 if rowspan is None else _span(rowspan), tag == "th",
-                hidden, stat if stat in self.stats else None, []]
+                hidden, stat if stat in self.stats else None, [], len(self.hidden)]
         elif tag == "tr":
             self.close_row(table)
             table.row = [table.section, hidden, []]
@@ -247,7 +254,7 @@ class _Reader:
             self.close_anchor()
             covered = hidden or bool(self.hidden) or any(
                 t.hidden for t in self.stack if not t.pseudo)
-            self.stack.append(_Table(self.seq, attrs.get("id"), covered))
+            self.stack.append(_Table(self.seq, attrs.get("id"), covered, around=len(self.hidden)))
             self.seq += 1
         elif tag in _SECTIONS:
             self.close_row(table)
@@ -292,11 +299,12 @@ class _Reader:
                 self.hidden.pop()
 
     def text(self, data, anchor=True):
-        if self.hidden:
-            return
-        for table in self.stack:
-            if table.cell is not None and not table.in_caption:
-                table.cell[0].append(data)
+        if not self.hidden:
+            for table in reversed(self.stack):
+                if table.cell is not None and not table.in_caption:
+                    table.cell[0].append(data)
+                if table.hidden:
+                    break   # nothing of a hidden table shows in the cell around it
         if anchor and self.anchor is not None:
             nodes = self.anchor[1]
             if nodes and self.anchor[2] == self.tagno:
@@ -370,25 +378,17 @@ def _comment_bodies(doc: str) -> list[str]:
     pos = 0
     n = len(doc)
     while True:
-        m = _SCAN.search(doc, pos)
-        if m is None:
-            return out
-        if m.group(1):
-            close = _RAW_END[m.group(1).lower()].search(doc, m.end() - 1)
+        lt = _PLAIN.match(doc, pos).end()
+        raw = _RAW_START.match(doc, lt)
+        if raw:
+            close = _RAW_END[raw.group(1).lower()].search(doc, raw.end() - 1)
             if close is None:
                 return out
             gt = doc.find(">", close.end() - 1)
             pos = n if gt < 0 else gt + 1
             continue
-        lt = m.start()
-        opened = doc.rfind("<", pos, lt)
-        if opened > doc.rfind(">", pos, lt) and doc[opened + 1:opened + 2].isalpha():
-            # the marker sits inside a tag (an attribute value): skip that tag
-            tag = _TAG.match(doc, opened)
-            if tag is None:
-                return out
-            pos = tag.end()
-            continue
+        if not doc.startswith("<!--", lt):
+            return out   # the end, or a tag cut off by it
         if doc.startswith(">", lt + 4):
             body_end, pos = lt + 4, lt + 5
         elif doc.startswith("->", lt + 4):

@@ -113,3 +113,26 @@ def test_comment_first_returns_the_marked_comment_only():
 def test_unclosed_caption_ends_at_the_first_row():
     (_, _, _, header, rows), = tables("<table><caption>Scores<tr><th>a</th></tr><tr><td>1</td></tr></table>")
     assert header == [["a"]] and rows == [["1"]]
+
+
+def test_hidden_element_ends_with_its_cell():
+    html = ("<table><tr><td>a<span style='display:none'>x<td>b</td></tr>"
+            "<tr><td>c<table style='display:none'><tr><td>y</table></td><td>d</table>")
+    assert tables(html)[0][4] == [["a", "b"], ["c", "d"]]
+
+
+def test_apostrophe_in_an_unquoted_value():
+    html = "<table><tr><td title=Anne's>a</td><td title='>'>b</td></tr><tr><td>c<td>d</table>"
+    assert tables(html)[0][4] == [["a", "b"], ["c", "d"]]
+
+
+def test_hidden_link_keeps_its_text():
+    html = ("<table><tr><td data-stat='team'><div style='display:none'>"
+            "<a href='/squads/0a1b2c3d/'>Made Up Town</a></div></td></tr></table>")
+    assert "Made Up Town" in str(read_page(html))
+
+
+def test_comment_marker_inside_an_attribute():
+    from pitchtables.functions.html_reader import _comment_bodies
+
+    assert _comment_bodies('<p title="a>b<!--c-->">x < y<!--d--><script>"<!--e-->"</script><b a=\'1\'><!--f') == ["d", "f"]
