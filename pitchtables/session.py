@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 # Pages are tens to hundreds of KB: keep Arrow batches to the page reader small
 # so a batch (and the tables read from it) fits comfortably in a task.
 ARROW_BATCH_ROWS = 256
@@ -29,16 +28,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for tables between steps: ``spark.checkpoint.dir``, which the cluster shares.
 
-    Where the session names none, it is set to a new folder under the warehouse location,
-    which executors see as well.
+    Where the session names none, it is a new folder under the warehouse location, which
+    executors see as well.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/steps-{uuid.uuid4().hex}"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
-    return root
+    if context.getCheckpointDir() is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(f"{root.rstrip('/')}/rdd" if root else f"{warehouse}/steps")
+    return root or context.getCheckpointDir()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
