@@ -6,10 +6,14 @@ signature coordinate ``k`` is the lowest number among the shingles' places moved
 one contiguous slice.
 
 Texts with equal shingle sets are one node. Nodes that agree in a band of the signature
-meet in a bucket, but never as all pairs: a few leaders of each bucket are compared with the
-members that are not yet connected to them and then leave it, and their number doubles until
-no bucket holds two groups. That finds every link that matters to the groups, in about
-as many comparisons as a large group of copies has members.
+meet in a bucket, but never as all pairs. Each bucket's most central member is compared with
+the others first, which connects a text with all its copies. Leaders leave their bucket, and
+more of them follow, compared only with members not yet connected to them, until no bucket
+holds two groups. That finds every link that matters to the groups.
+
+Many texts with a long passage in common meet in buckets without being alike. Parity bits of
+the shingle sets tell them apart: two sets differ in at least as many shingles as their bits
+do, so pairs whose bits differ too much are left out inside the join, without loss.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ from pitchtables.session import stored
 #: At a similarity of 0.8 a pair shares none of the 32 bands less than once in ten million.
 BANDS, ROWS = 32, 4
 RING_BITS = 20
-#: Leaders of a bucket in the first pass.
-LEADERS = 2
+#: A bucket's leaders in the second pass; each later pass takes this many times more.
+LEADERS = 16
+#: 64-bit words of parity bits for each shingle set.
+PARITY = [f"p{i}" for i in range(16)]
 #: Shingles whose slices are gathered at a time.
 CHUNK = 8192
 
@@ -83,6 +89,13 @@ def bands(signatures: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bits, whether an odd number of the set's shingles falls on it."""
+    size = 64 * len(PARITY)
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _node(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=12).digest() if len(shingles) else b""
 
@@ -99,11 +112,13 @@ def _marks(words: int):
                     if len(s):
                         found[k] = signature(s, slices)
                 keys = bands(found).ravel()
+                odd = np.array([parity(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_node(s) for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys)],
-                    names=["doc_id", "n_shingles", "node", "bands"])
+                     pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys),
+                     *(pa.array(column) for column in odd.T)],
+                    names=["doc_id", "n_shingles", "node", "bands", *PARITY])
     return run
 
 
@@ -135,33 +150,38 @@ def _verify(similarity: float):
 
 
 def _links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """Connect the members of all buckets: ``a, b`` links that join each group of alike nodes."""
-    links, leaders = None, LEADERS
+    """Connect the members of all buckets: ``node, component`` of every node that has a link."""
+    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    first = (members.join(central, "node").groupBy("bucket")
+             .agg(F.max(F.struct("weight", "node"))["node"].alias("lead")))
+    members = stored(members.join(first, "bucket").withColumn("label", F.col("node")), "near-buckets")
+    # A node leads a bucket if its hash is low enough for the bucket's size. The hash is the same
+    # in all buckets, so that a large group has the same few leaders everywhere.
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
+    leads, leaders, links = F.col("node") == F.col("lead"), LEADERS, None
+    apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY), F.lit(0))
+    most = (1 - similarity) / (1 + similarity) * (F.col("a.n") + F.col("b.n")) + 1e-9
     while True:
-        # A node leads a bucket if its hash is low enough for the bucket's size; both lead a pair. The
-        # hash is the same in all buckets, so that a large group has the same few leaders everywhere.
-        share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
-        heads = members.where(share * F.col("size") < leaders)
-        pairs = (heads.select("bucket", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
-                 .join(members.select("bucket", F.col("node").alias("b"), "n", "label"), "bucket")
-                 .where((F.col("la") != F.col("label")) & (F.col("a") != F.col("b"))
-                        & (F.least("na", "n") >= similarity * F.greatest("na", "n") - 1e-9))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        pairs = (members.where(leads).alias("a")
+                 .join(members.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
+                       & (F.col("a.label") != F.col("b.label")) & (apart <= most)
+                       & (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - 1e-9))
+                 .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
         found = (pairs.join(contents.select(F.col("node").alias("a"), F.col("content").alias("ca")), "a")
                  .join(contents.select(F.col("node").alias("b"), F.col("content").alias("cb")), "b")
                  .select("a", "b", "ca", "cb").mapInArrow(_verify(similarity), "a binary, b binary"))
-        found = stored(found if links is None else links.union(found), "near-links")
-        groups = components(found)
-        # Leaders leave their buckets, and buckets that hold a single group are done.
-        rest = (members.where(share * F.col("size") >= leaders).drop("label")
+        links = stored(found if links is None else links.union(found), "near-links")
+        groups = components(links)
+        # Buckets that hold a single group are done.
+        rest = (members.where(~leads).drop("label")
                 .join(groups.withColumnRenamed("component", "label"), "node", "left")
                 .withColumn("label", F.coalesce("label", "node")))
         open_ = (rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low <> high").select("bucket"))
-        members = stored(rest.join(open_, "bucket").select("bucket", "node", "n", "size", "label"), "near-buckets")
-        links, leaders = found, leaders * 4
+        members = stored(rest.join(open_, "bucket"), "near-buckets")
         if members.isEmpty():
             return groups
+        leads, leaders = share < leaders, leaders * LEADERS
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -176,19 +196,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     table gives an empty result.
     """
     marks = stored(docs.select("doc_id", text_bytes().alias("text"))
-                   .mapInArrow(_marks(words), "doc_id bigint, n_shingles bigint, node binary, bands array<bigint>"),
+                   .mapInArrow(_marks(words), "doc_id bigint, n_shingles bigint, node binary, bands array<bigint>, "
+                               + ", ".join(f"{p} bigint" for p in PARITY)),
                    "near-marks")
     nodes = (marks.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
+             .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+                  *(F.first(p).alias(p) for p in PARITY)))
     nodes = stored(nodes, "near-nodes")
-    members = nodes.select("node", "n", "first", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket").withColumn("label", F.col("node")), "near-buckets")
-    texts = few_rows(docs, members.select(F.col("first").alias("doc_id")))
-    wanted = members.select("node").distinct()
+    members = stored(members.join(shared, "bucket"), "near-members")
+    wanted = stored(nodes.drop("bands").join(members.select("node").distinct(), "node", "left_semi"), "near-wanted")
+    texts = few_rows(docs, wanted.select(F.col("first").alias("doc_id")))
     contents = stored(texts.select(text_bytes().alias("text")).mapInArrow(_contents(words), "node binary, content binary")
                       .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "near-contents")
-    groups = _links(members.drop("first"), contents, similarity)
+    groups = _links(members.join(wanted.drop("first"), "node"), contents, similarity)
     labels = (nodes.select("node", "first").join(groups, "node", "left")
               .select("node", "first", F.coalesce("component", "node").alias("component")))
     lowest = labels.groupBy("component").agg(F.min("first").alias("lowest"))
