@@ -7,9 +7,10 @@ one contiguous slice.
 
 Texts with equal shingle sets are one node. Nodes that agree in a band of the signature
 meet in a bucket, but never as all pairs. Each bucket's most central member is compared with
-the others first, which connects a text with all its copies. Leaders leave their bucket, and
-more of them follow, compared only with members not yet connected to them, until no bucket
-holds two groups. That finds every link that matters to the groups.
+the others first, which connects a text with all its copies; both sides of a link take the
+label of the more central one. Then some further leaders of each bucket, and last all its
+members, are compared with those of other labels. Equal labels are connected already, so that
+finds every link that matters to the groups.
 
 Many texts with a long passage in common meet in buckets without being alike. Parity bits of
 the shingle sets tell them apart: two sets differ in at least as many shingles as their bits
@@ -32,8 +33,8 @@ from pitchtables.session import stored
 #: At a similarity of 0.8 a pair shares none of the 32 bands less than once in ten million.
 BANDS, ROWS = 32, 4
 RING_BITS = 20
-#: A bucket's leaders in the second pass; each later pass takes this many times more.
-LEADERS = 16
+#: About how many members of a bucket lead it in the second pass.
+LEADERS = 64
 #: 64-bit words of parity bits for each shingle set.
 PARITY = [f"p{i}" for i in range(16)]
 #: Shingles whose slices are gathered at a time.
@@ -144,44 +145,49 @@ def _verify(similarity: float):
 
     def run(batches):
         for batch in batches:
-            keep = [alike(a.as_py(), b.as_py()) for a, b in zip(batch.column(2), batch.column(3))]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            keep = [alike(a.as_py(), b.as_py()) for a, b in zip(batch.column("ca"), batch.column("cb"))]
+            yield batch.drop_columns(["ca", "cb"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """Connect the members of all buckets: ``node, component`` of every node that has a link."""
-    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    first = (members.join(central, "node").groupBy("bucket")
-             .agg(F.max(F.struct("weight", "node"))["node"].alias("lead")))
-    members = stored(members.join(first, "bucket").withColumn("label", F.col("node")), "near-buckets")
-    # A node leads a bucket if its hash is low enough for the bucket's size. The hash is the same
-    # in all buckets, so that a large group has the same few leaders everywhere.
-    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
-    leads, leaders, links = F.col("node") == F.col("lead"), LEADERS, None
+def _alike(heads: DataFrame, members: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of alike nodes with other labels in one bucket, one of them in ``heads``."""
     apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY), F.lit(0))
     most = (1 - similarity) / (1 + similarity) * (F.col("a.n") + F.col("b.n")) + 1e-9
-    while True:
-        pairs = (members.where(leads).alias("a")
-                 .join(members.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
-                       & (F.col("a.label") != F.col("b.label")) & (apart <= most)
-                       & (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - 1e-9))
-                 .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
-        found = (pairs.join(contents.select(F.col("node").alias("a"), F.col("content").alias("ca")), "a")
-                 .join(contents.select(F.col("node").alias("b"), F.col("content").alias("cb")), "b")
-                 .select("a", "b", "ca", "cb").mapInArrow(_verify(similarity), "a binary, b binary"))
-        links = stored(found if links is None else links.union(found), "near-links")
-        groups = components(links)
-        # Buckets that hold a single group are done.
-        rest = (members.where(~leads).drop("label")
-                .join(groups.withColumnRenamed("component", "label"), "node", "left")
-                .withColumn("label", F.coalesce("label", "node")))
+    first, second = (F.struct(F.col(f"{x}.node").alias("node"), F.col(f"{x}.label").alias("label")) for x in "ab")
+    pairs = (heads.alias("a")
+             .join(members.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.label") != F.col("b.label")) & (apart <= most)
+                   & (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - 1e-9))
+             .select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y"))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                     F.col("x.label").alias("la"), F.col("y.label").alias("lb")).distinct())
+    return stored(pairs.join(contents.select(F.col("node").alias("a"), F.col("content").alias("ca")), "a")
+                  .join(contents.select(F.col("node").alias("b"), F.col("content").alias("cb")), "b")
+                  .select("a", "b", "la", "lb", "ca", "cb")
+                  .mapInArrow(_verify(similarity), "a binary, b binary, la binary, lb binary"), "near-links")
+
+
+def _links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """Connect the members of all buckets: ``node, component`` of every node that has a link."""
+    # The more and the larger a node's buckets, the more central it is, and the higher its label.
+    label = F.concat(F.unhex(F.lpad(F.hex(F.sum("size")), 16, "0")), "node")
+    members = members.join(members.groupBy("node").agg(label.alias("label")), "node")
+    members = stored(members.join(members.groupBy("bucket").agg(F.max("label").alias("lead")), "bucket"), "near-buckets")
+    # The hash is the same in all buckets, so that a large group has the same few leaders everywhere.
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
+    links = None
+    for leads in (F.col("lead").endswith(F.col("node")), share * F.col("size") < LEADERS):
+        found = _alike(members.where(leads), members, contents, similarity)
+        links = found if links is None else links.union(found)
+        higher = (found.select(F.col("a").alias("node"), F.col("lb").alias("other"))
+                  .union(found.select("b", "la")).groupBy("node").agg(F.max("other").alias("other")))
+        rest = members.join(higher, "node", "left").withColumn("label", F.greatest("label", "other")).drop("other")
+        # Buckets that hold a single label are done.
         open_ = (rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low <> high").select("bucket"))
         members = stored(rest.join(open_, "bucket"), "near-buckets")
-        if members.isEmpty():
-            return groups
-        leads, leaders = share < leaders, leaders * LEADERS
+    return components(links.union(_alike(members, members, contents, similarity)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
