@@ -13,6 +13,7 @@ import json
 from pyspark.sql import SparkSession
 
 from pitchtables.plans import runs
+from pitchtables.plans.league import BASE_URL, SEASON
 from pitchtables.session import ARROW_BATCH_ROWS
 
 
@@ -42,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     season.add_argument("--competitions", required=True)
     season.add_argument("--out", required=True)
 
+    for job in (build, season):
+        job.add_argument("--base-url", default=BASE_URL, help="address that club pages begin with")
+        job.add_argument("--season", default=SEASON, help="season in club page addresses")
+
     load_manifest = sub.add_parser("load-manifest", help="check and quarantine manifest lines")
     load_manifest.add_argument("--manifest", required=True)
     load_manifest.add_argument("--out", required=True)
@@ -61,10 +66,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "standings":
         result = runs.run_league_standings(spark, args.pages, args.competitions, args.out)
     elif args.job == "build-manifest":
-        runs.run_build_manifest(spark, args.pages, args.competitions, args.out)
+        runs.run_build_manifest(spark, args.pages, args.competitions, args.out, args.base_url, args.season)
         result = {"written": args.out}
     elif args.job == "season":
-        result = runs.run_season(spark, args.pages, args.competitions, args.out)
+        result = runs.run_season(spark, args.pages, args.competitions, args.out, base=args.base_url,
+                                 season=args.season)
     elif args.job == "load-manifest":
         result = runs.run_manifest_load(spark, args.manifest, args.out)
     else:

@@ -81,8 +81,7 @@ def dedup_injuries(log: DataFrame) -> DataFrame:
 
 def records_per_league(log: DataFrame) -> DataFrame:
     """Counts per normalised league and season over de-duplicated, typed records."""
-    firsts = dedup_injuries(log).select("line_no")
-    typed = typed_injuries(log.join(firsts, "line_no", "left_semi"))
+    typed = typed_injuries(dedup_injuries(log))
     return (typed.groupBy(F.lower(F.col("league")).alias("league_key"), "season")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.count_distinct("player_name").alias("n_players"),

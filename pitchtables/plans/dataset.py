@@ -504,10 +504,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _typed(cells: DataFrame, labels, keep, html: bool = True) -> tuple[DataFrame, dict]:
+def _typed(cells: DataFrame, labels, keep, html: bool = True, hide=()) -> tuple[DataFrame, dict]:
     """Widen header-free rows and convert each label to its inferred type."""
     body = cells.where(~header_repeat(F.col("labels"), F.col("cells")))
-    wide = _checkpointed(widen(body, labels, *keep))
+    wide = _checkpointed(widen(body, labels, *keep, hide=hide))
     names = [column_name(x) for x in labels]
     types = collect_types(with_empty_labels(
         infer_label_types(label_pairs(wide, labels, names), html), labels))
@@ -528,7 +528,7 @@ def infer_types(spark: SparkSession, d: str) -> DataFrame:
 def match_log_typed(spark: SparkSession, d: str) -> DataFrame:
     """The stacked match rows, each label converted to its one inferred type."""
     run = _team_run(spark, d)
-    typed, _ = _typed(run.cells, MATCH.labels, ("line_no", "row_pos", "team", "team_id"))
+    typed, _ = _typed(run.cells, MATCH.labels, ("line_no", "row_pos", *teams.TAGS), hide=teams.TAGS)
     return typed
 
 
@@ -774,8 +774,7 @@ def injury_burden_per_club(spark: SparkSession, d: str) -> DataFrame:
     is partially aggregated.
     """
     log = _injuries(spark, d)
-    firsts = inj.dedup_injuries(log).select("line_no")
-    typed = inj.typed_injuries(log.join(firsts, "line_no", "left_semi"))
+    typed = inj.typed_injuries(inj.dedup_injuries(log))
     ids = inj.with_team_ids(log, _manifest(spark, d)).where(F.col("team_id").isNotNull())
     return (typed.join(ids.select("line_no", "team_id"), "line_no")
             .groupBy("team_id", "season")
@@ -811,8 +810,7 @@ def players_with_injuries(spark: SparkSession, d: str) -> DataFrame:
                .where(F.col("team_id").isNotNull())
                .groupBy("player_id", "team_id").agg(F.min("player_name").alias("player_name")))
     log = _injuries(spark, d)
-    firsts = inj.dedup_injuries(log).select("line_no")
-    typed = inj.typed_injuries(log.join(firsts, "line_no", "left_semi")).where(
+    typed = inj.typed_injuries(inj.dedup_injuries(log)).where(
         F.col("player_id").isNotNull())
     per_player = typed.groupBy("player_id").agg(F.count(F.lit(1)).alias("n_injuries"),
                                                 F.sum("days_missed").alias("total_days"))

@@ -37,6 +37,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.monotonically_increasing_id().alias("line_no"), "*")
 
 
+def unread_pages(found: DataFrame) -> DataFrame:
+    """``page_id, error`` of the stored pages that the reader failed on."""
+    return found.where(F.col("error").isNotNull()).select("page_id", "error")
+
+
 def _write_team_run(run: teams.TeamRun, out_dir: str, strict: bool) -> dict:
     run.found.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -46,6 +51,8 @@ def _write_team_run(run: teams.TeamRun, out_dir: str, strict: bool) -> dict:
         csvio.write_csv(run.rows, os.path.join(out_dir, "rows"))
         csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
         csvio.write_csv(teams.row_counts(run), os.path.join(out_dir, "row_counts"))
+        csvio.write_csv(unread_pages(run.found.withColumnRenamed("club_page", "page_id")),
+                        os.path.join(out_dir, "unread_pages"))
     finally:
         run.found.unpersist()
     return summary
@@ -69,26 +76,27 @@ def run_league_standings(spark: SparkSession, pages_path: str, comps_path: str,
     try:
         csvio.write_csv(run.rows, os.path.join(out_dir, "standings"))
         csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
+        csvio.write_csv(unread_pages(run.located), os.path.join(out_dir, "unread_pages"))
         return {"failed_competitions": run.failures.count()}
     finally:
         run.located.unpersist()
 
 
 def run_build_manifest(spark: SparkSession, pages_path: str, comps_path: str,
-                       out_path: str) -> DataFrame:
+                       out_path: str, base: str = lg.BASE_URL, season: str = lg.SEASON) -> DataFrame:
     """The manifest rebuilt from league pages, written as one ordered CSV file."""
     built = lg.build_manifest(store.competitions(spark, comps_path),
-                              store.web_pages(spark, pages_path))
+                              store.web_pages(spark, pages_path), base, season)
     csvio.write_csv(built.orderBy("page_id", "first_pos").select("team_name", "team_id", "url"),
                     out_path, single_file=True)
     return built
 
 
 def run_season(spark: SparkSession, pages_path: str, comps_path: str, out_dir: str,
-               strict: bool = True) -> dict:
+               strict: bool = True, base: str = lg.BASE_URL, season: str = lg.SEASON) -> dict:
     """League pages -> manifest -> every team's match log, all written out."""
     pages = store.web_pages(spark, pages_path)
-    built = lg.build_manifest(store.competitions(spark, comps_path), pages)
+    built = lg.build_manifest(store.competitions(spark, comps_path), pages, base, season)
     built.persist(StorageLevel.MEMORY_AND_DISK)    # league pages are read once for both uses
     try:
         built_path = os.path.join(out_dir, "manifest")

@@ -18,6 +18,19 @@ def test_team_run_writes_rows_failures_and_counts(spark, small_dir, scratch):
     assert rows.columns[:4] == ["line_no", "row_pos", "team", "team_id"]
 
 
+def test_runs_list_pages_the_reader_failed_on(spark):
+    found = spark.createDataFrame([(1, None), (2, "ValueError: x")], "page_id bigint, error string")
+    assert [tuple(r) for r in runs.unread_pages(found).collect()] == [(2, "ValueError: x")]
+
+
+def test_season_and_address_are_parameters(spark, small_dir, scratch):
+    built = runs.run_build_manifest(spark, os.path.join(small_dir, "web_pages.parquet"),
+                                    os.path.join(small_dir, "competitions.parquet"),
+                                    os.path.join(scratch, "built"), "https://other.example", "2030-2031")
+    urls = [r.url for r in built.select("url").collect() if r.url]
+    assert urls and all(u.startswith("https://other.example/") and "/2030-2031/" in u for u in urls)
+
+
 def test_run_fails_when_no_line_succeeds(spark, small_dir, scratch):
     # a made-up manifest whose only page was never fetched
     manifest = os.path.join(scratch, "manifest.csv")
