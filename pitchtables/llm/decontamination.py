@@ -65,13 +65,22 @@ def samples(embedded: np.ndarray, walk: int) -> np.ndarray:
                   @ (mix64(np.arange(PLACES) + 1) | np.uint64(1)) + np.uint64(s)) for s in range(SAMPLES)], axis=1)
 
 
-def edits(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """Fewest edits between the item and any part of the region, and where that part ends."""
+def edits(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
+    """Fewest edits between the item and any part of the region, and where that part ends.
+
+    The fewest edits never fall from one word of the item to the next, so the count stops once
+    it is above ``most``.
+    """
     steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, word in enumerate(item, 1):
-        new = np.minimum(row + 1, np.append(i, row[:-1] + (region != word)))
-        row = np.minimum.accumulate(new - steps) + steps
+    row, new = np.zeros((2, len(region) + 1), np.int64)
+    for i, differs in enumerate(item[:, None] != region, 1):
+        new[0] = i
+        np.minimum(row[1:] + 1, row[:-1] + differs, out=new[1:])
+        new -= steps
+        np.minimum.accumulate(new, out=row)
+        row += steps
+        if i % 8 == 0 and row.min() > most:
+            break
     return int(row.min()), int(row.argmin())
 
 
@@ -171,7 +180,7 @@ class Items:
                 continue
             first = int(ends[text]) - counts[text]
             low = max(first, start - slack)
-            count, end = edits(own, words[low:min(int(ends[text]) - 1, start + len(own) + slack)])
+            count, end = edits(own, words[low:min(int(ends[text]) - 1, start + len(own) + slack)], slack)
             if count <= slack and (not known or count < known[0]):
                 best[text, item] = (count, max(0, low + end - len(own) - first), start)
         for (text, item), (count, at, _) in sorted(best.items()):
