@@ -3,26 +3,38 @@
 Each stage is a function of ``(spark, docs, sf_dir)``: it works on all documents that its
 predecessor kept, and returns those that stay with all their columns; the last one returns
 the encoded texts. ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
-Documents go by their ``doc_id``: an id stays if any of its rows stays, with one row.
+Every row is a document of its own, also where its ``doc_id`` is null or stands in other rows too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtables.llm import decontamination, exact_dedup, near_dedup, piece_bpe, quality
 from pitchtables.llm.queries import KEEP_QUALITY, piece_model
 from pitchtables.session import stored
 
+#: Column that numbers the rows while duplicates are looked for.
+ROW = "_row"
+
+
+def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
+    """One row of each group of alike texts, all columns kept.
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``doc_id, kept`` decisions keep, one row for each id."""
-    ids = stored(decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-                 .where("not kept or n > 1"), "decisions")
-    same = docs["doc_id"].eqNullSafe(ids["doc_id"])
-    once = docs.join(ids, same, "left_anti")
-    return once.unionByName(docs.join(ids.where("kept"), same, "left_semi").dropDuplicates(["doc_id"]))
+    ``groups`` takes rows with unique ``doc_id`` and returns ``doc_id, same``, where ``same`` is
+    equal within a group; the row with the largest ``best`` stays. Ids of documents may be null
+    or repeated, so rows are told apart by a number of their own.
+    """
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    found = stored(groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
+                   .select(F.col("doc_id").alias(ROW), "same"), "document-groups")
+    stay = (found.join(rows.select(ROW, best.alias("best")), ROW)
+            .groupBy("same").agg(F.max(F.struct("best", ROW)).alias("top")).select(f"top.{ROW}"))
+    gone = stored(found.select(ROW).join(stay, ROW, "left_anti"), "dropped-documents")
+    return rows.join(gone, ROW, "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +45,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each group of equal texts."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs))
+    return _one_of_each(docs, lambda rows: exact_dedup.exact_duplicates(rows).withColumnRenamed("keep_id", "same"),
+                        best=F.col("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80 % common five-word shingles."""
-    return _keep(docs, near_dedup.near_duplicates(docs, words=5, similarity=0.8))
+    """Keep the document with the smallest id of each group linked by 80 % common five-word shingles."""
+    return _one_of_each(docs, lambda rows: near_dedup.near_duplicates(rows, words=5, similarity=0.8)
+                        .withColumnRenamed("component_id", "same"), best=F.bitwise_not("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
