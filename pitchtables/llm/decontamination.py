@@ -6,6 +6,10 @@ hash of the word decides, moves on or stays (the CGK embedding): windows at a sm
 distance agree in most places. Several samples of places, over several walks, are looked up
 among the items' own samples; matches are verified by their exact edit distance.
 
+The longer a window, the fewer samples agree at the same share of edits. So long items are
+looked up by several pieces: one of them has at most the whole item's share of edits. Each piece
+found leads to a comparison with the whole item.
+
 Windows that share too few word pairs with the items to be within the distance at all are
 passed over before the walk.
 
@@ -30,6 +34,8 @@ SIMILARITY = 0.8
 WALKS, SAMPLES, PLACES = 6, 10, 2
 #: Samples that must agree before a window is compared; common words alone rarely reach it.
 AGREED = 5
+#: Words in one piece of an item at most; pieces of this length are found as surely as short items.
+PIECE_WORDS = 60
 #: Windows come in lengths that grow by this factor; an item counts by as many of its first words.
 LENGTH_STEP = 1.15
 #: Items, and bytes of their text, in one broadcast at most.
@@ -96,22 +102,26 @@ class Items:
         #: Each word's symbol; the first stands for all words that no item has.
         self.symbols = mix64(np.arange(1, len(self.codes) + 2))
         self.words = [self.symbols[[self.codes[w] for w in bag]] for _, bag in bags]
-        sizes, size = [], float(min(map(len, self.words), default=1))
-        while size <= max(map(len, self.words), default=0):
+        #: Item, first word and end of each piece; short items are one piece.
+        self.pieces = [(k, len(w) * i // n, len(w) * (i + 1) // n) for k, w in enumerate(self.words)
+                       for n in [-(-len(w) // PIECE_WORDS)] for i in range(n)]
+        lengths = [end - first for _, first, end in self.pieces]
+        sizes, size = [], float(min(lengths, default=1))
+        while size <= max(lengths, default=0):
             sizes.append(int(size))
             size = max(size + 1, size * LENGTH_STEP)
         self.groups: dict[int, tuple[int, list]] = {}
         #: Word pairs of the items, and those that an item repeats within a few words.
         self.pairs, self.repeated = np.zeros((2, 1 << FILTER_BITS), bool)
         for length, limit in zip(sizes, [*sizes[1:], np.inf]):
-            own = [k for k, w in enumerate(self.words) if length <= len(w) < limit]
+            own = [p for p, n in enumerate(lengths) if length <= n < limit]
             if not own:
                 continue
-            flat = np.concatenate([self.words[k][:length] for k in own])
+            flat = np.concatenate([self.words[k][first:first + length] for k, first, _ in map(self.pieces.__getitem__, own)])
             hashes = [samples(embed(flat, np.arange(len(own)) * length, length, w), w) for w in range(WALKS)]
             order = [np.argsort(h, axis=0, kind="stable") for h in hashes]
-            # Word pairs that an edited item still shares with its window: an edit costs two at most.
-            least = min(length - 1 - 2 * self.allowed(len(self.words[k])) for k in own)
+            # Word pairs that an edited piece still shares with its window: an edit costs two at most.
+            least = min(length - 1 - 2 * self.allowed(lengths[p]) for p in own)
             self.groups[length] = (least, [(np.take_along_axis(h, o, 0), np.array(own)[o])
                                            for h, o in zip(hashes, order)])
         for w in self.words:
@@ -136,7 +146,7 @@ class Items:
         return int((1 - self.similarity) * length + 1e-9)
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of (start, item) whose samples agree."""
+        """Pairs of (start, piece) whose samples agree."""
         pair = self._pair(words)
         # Texts that repeat a few words on and on would pass by their number of pairs alone.
         common = (self.pairs[pair] & (words[:-1] != self.symbols[0]) & (words[1:] != self.symbols[0])
@@ -149,15 +159,15 @@ class Items:
             starts = starts[seen[ends] - seen[starts] >= least]
             if not len(starts):
                 continue
-            for walk, (hashes, items) in enumerate(tables):
+            for walk, (hashes, pieces) in enumerate(tables):
                 own = samples(embed(words, starts, length, walk), walk)
                 for s in range(SAMPLES):
                     low = np.searchsorted(hashes[:, s], own[:, s])
                     many = np.searchsorted(hashes[:, s], own[:, s], side="right") - low
-                    found.append(np.repeat(starts, many) * len(self.ids) + items[segments(low, many), s])
+                    found.append(np.repeat(starts, many) * len(self.pieces) + pieces[segments(low, many), s])
         pairs, agreed = np.unique(np.concatenate(found), return_counts=True)
         pairs = pairs[agreed >= AGREED]
-        return zip((pairs // len(self.ids)).tolist(), (pairs % len(self.ids)).tolist())
+        return zip((pairs // len(self.pieces)).tolist(), (pairs % len(self.pieces)).tolist())
 
     def search(self, texts: list[str]) -> list[list[dict]]:
         """For each text its items with similarity and the first word's position, by item."""
@@ -172,15 +182,19 @@ class Items:
             return out
         words, ends = self.symbols[codes], np.cumsum(counts)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for start, item in self.candidates(words):
+        for start, piece in self.candidates(words):
+            item, before, end = self.pieces[piece]
             text, own = int(np.searchsorted(ends, start, side="right")), self.words[item]
             slack = self.allowed(len(own))
+            # Edits before a piece move it as well.
+            reach = slack + (self.allowed(end - before) if before else 0)
+            start -= before
             known = best.get((text, item))
             if known and (known[0] == 0 or start <= known[2] + slack):
                 continue
             first = int(ends[text]) - counts[text]
-            low = max(first, start - slack)
-            count, end = edits(own, words[low:min(int(ends[text]) - 1, start + len(own) + slack)], slack)
+            low = max(first, start - reach)
+            count, end = edits(own, words[low:min(int(ends[text]) - 1, start + len(own) + reach)], slack)
             if count <= slack and (not known or count < known[0]):
                 best[text, item] = (count, max(0, low + end - len(own) - first), start)
         for (text, item), (count, at, _) in sorted(best.items()):
