@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pitchtables.plans import dataset as ds
@@ -129,3 +130,11 @@ def test_keyed_table_snapshots_keep_the_same_state(spark, scratch, monkeypatch):
     table.upsert(spark.createDataFrame(rows, "k string, v long"), 7, keep_max)
     assert os.path.isdir(os.path.join(scratch, "t", "snapshots"))
     assert {r.k: r.v for r in table.read().collect()} == want
+
+
+def test_keyed_table_with_an_unreadable_log_is_not_an_empty_one(spark):
+    from pitchtables.streaming.keyed_table import KeyedTable
+
+    schema = spark.createDataFrame([], "k string, v long").schema
+    with pytest.raises(Exception, match="nostore"):
+        KeyedTable(spark, "nostore://table", schema, ["k"], 4).read()
