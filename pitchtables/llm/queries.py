@@ -5,6 +5,7 @@ Every function takes ``(spark, data_dir)`` and reads the Parquet tables there.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtables.llm import (decontamination, exact_dedup, language_model, near_dedup, packing,
-                             personal_data, piece_bpe, quality, toxicity, warc)
+                             personal_data, piece_bpe, quality, toxicity, vector_codes, warc)
 from pitchtables.llm.common import training_row
 from pitchtables.session import checkpoint_root
 
@@ -106,3 +107,12 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), training_row(fold=1))
     return scored.select("doc_id", (~training_row(fold=1)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every usable vector, with the error summed over its label."""
+    coded, codebooks = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
