@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtables.llm import (decontamination, exact_dedup, language_model, near_dedup, packing,
-                             personal_data, piece_bpe, quality, toxicity, vector_codes, warc)
+                             personal_data, piece_bpe, quality, ranked_search, repeated_passages, toxicity,
+                             vector_codes, warc)
 from pitchtables.llm.common import training_row
 from pitchtables.session import checkpoint_root
 
@@ -116,3 +117,14 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
     return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=10)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 20 words or more that stand earlier already."""
+    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
