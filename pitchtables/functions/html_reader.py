@@ -15,16 +15,17 @@ Table reading follows the usual browser/pandas conventions:
 * the header is the ``<thead>`` rows, else the leading rows made only of
   ``<th>``; wholly blank header rows are dropped;
 * ``<tfoot>`` rows follow the body; ``colspan``/``rowspan`` copy the text
-  into every covered cell (a non-numeric span counts as 1, spans are capped
-  at the HTML limits); short rows are padded with ``None``;
+  into every covered cell (a non-numeric span counts as 1); short rows are
+  padded with ``None``; a table whose spans cover more than ``MAX_CELLS`` cells
+  makes its page unreadable, before anything is laid out;
 * cell text is all descendant text with entities decoded, ``<br>`` as a line
   break, each run of white space made one space, and trimmed;
 * ``td``/``tr``/sections close implicitly; an unterminated table ends at the
   end of the page; a nested table keeps its own rows; a tag cut off by the
   end of the page is dropped.
 
-Comments are returned in document order; a comment left open runs to the end
-of the page.  Comments that hold markup are read again with the same rules,
+Comments end at the next ``-->`` and are returned in document order; a comment
+left open runs to the end of the page.  Comments that hold markup are read again with the same rules,
 and their tables and cells carry the comment's position.
 """
 
@@ -33,6 +34,9 @@ from __future__ import annotations
 import re
 from html import unescape
 
+# Cells that one table may cover with its spans.
+MAX_CELLS = 2_000_000
+
 # data-stat values whose cells are reported with their anchors.
 DEFAULT_CELL_STATS = ("team", "opponent", "player")
 
@@ -42,7 +46,6 @@ _TAG = re.compile(r"<(/?)([A-Za-z][^\t\n\f\r />]*+)(" + _INSIDE + ")>")
 _ATTR = re.compile(
     r"([^\t\n\f\r /=>][^\t\n\f\r /=>]*)"
     r"(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]+)))?")
-_COMMENT_END = re.compile(r"--!?>")
 _RAW_END = {t: re.compile(r"</%s[\t\n\f\r />]" % t, re.I) for t in ("script", "style")}
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 _RAW_START = re.compile(r"<(script|style)[\t\n\f\r />]", re.I)
@@ -82,13 +85,28 @@ def _hidden(attrs: dict) -> bool:
     return bool(style) and "display:none" in style.replace(" ", "")
 
 
-# A cell is [text parts, colspan, rowspan, is_th, hidden, stat, anchors, hidden elements around it];
-# a row is [section, hidden, cells].
+class Cell:
+    """A ``data-stat`` cell that a job asked for, with the links in it and its place in a table.
+
+    ``table_pos`` and ``row_pos`` name the row that the cell starts in, among the tables and rows
+    that are returned; they are None for header cells and where no tables are read.
+    """
+
+    __slots__ = ("stat", "tag", "in_table", "table_id", "anchors", "table_pos", "row_pos")
+
+    def __init__(self, stat, tag, in_table, table_id):
+        self.stat, self.tag, self.in_table, self.table_id = stat, tag, in_table, table_id
+        self.anchors = []
+        self.table_pos = self.row_pos = None
+
+
+# A cell is [text parts, colspan, rowspan, is_th, hidden, Cell or None, hidden elements around it];
+# a row is [section, hidden, cells, its Cells].
 class _Table:
     __slots__ = ("seq", "table_id", "hidden", "section", "row", "cell", "rows",
-                 "in_caption", "pseudo", "around")
+                 "in_caption", "pseudo", "around", "before")
 
-    def __init__(self, seq, table_id, hidden, pseudo=False, around=0):
+    def __init__(self, seq, table_id, hidden, pseudo=False, around=0, before=0):
         self.seq = seq
         self.table_id = table_id
         self.hidden = hidden
@@ -99,6 +117,7 @@ class _Table:
         self.rows = []
         self.in_caption = False
         self.around = around    # hidden elements open where the table starts
+        self.before = before    # comments in front of the table
 
 
 def _expand(rows):
@@ -145,22 +164,32 @@ def _expand(rows):
 
 
 def _finish_table(table):
-    """Turn a closed table into (header columns, rows), or None when skipped."""
+    """Turn a closed table into (header columns, rows, Cells), or None when skipped."""
+    covered = sum(cs * rs for row in table.rows for _, cs, rs in row[2])
+    if covered > MAX_CELLS:
+        raise ValueError(f"spans cover {covered} cells of one table")
     head, body, foot = [], [], []
-    for section, hidden, cells, all_th in table.rows:
+    for section, hidden, cells, all_th, own in table.rows:
         if hidden:
             continue
         if section == "thead":
-            head.append((cells, all_th))
+            head.append((cells, all_th, own))
         elif section == "tfoot":
-            foot.append((cells, all_th))
+            foot.append((cells, all_th, own))
         else:
-            body.append((cells, all_th))
+            body.append((cells, all_th, own))
     if not head:
         while body and body[0][1]:
             head.append(body.pop(0))
-    header = _expand([c for c, _ in head])
-    rows = _expand([c for c, _ in body]) + _expand([c for c, _ in foot])
+    header = _expand([c for c, _, _ in head])
+    rows = _expand([c for c, _, _ in body])
+    placed = []
+    for start, part in ((0, body), (len(rows), foot)):
+        for i, (_, _, own) in enumerate(part, start):
+            for cell in own:
+                cell.row_pos = i
+                placed.append(cell)
+    rows += _expand([c for c, _, _ in foot])
     header = [r for r in header if any(r)]
     width = max((len(r) for r in header + rows), default=0)
     if width == 0 or not any(any(r) for r in header + rows):
@@ -168,7 +197,7 @@ def _finish_table(table):
     header = [r + [None] * (width - len(r)) for r in header]
     rows = [r + [None] * (width - len(r)) for r in rows]
     columns = [[r[j] for r in header] for j in range(width)]
-    return columns, rows
+    return columns, rows, placed
 
 
 class _Reader:
@@ -176,21 +205,21 @@ class _Reader:
         self.stats = stats
         self.keep_tables = keep_tables
         self.comments = []
-        self.tables = []        # (seq, table_id, columns, rows)
-        self.cells = []         # (stat, tag, in_table, table_id, [(href, text)])
+        self.tables = []        # (seq, comments before, table_id, columns, rows, Cells)
+        self.cells = []         # Cells in document order
         self.stack = [_Table(-1, None, False, pseudo=True)]
         self.seq = 0
         self.hidden = []        # [tag, nesting] of open display:none elements
-        self.anchor = None      # [href, [text nodes], tag number of last text]
+        self.anchor = None      # [href, [text nodes], tag number of last text, Cells around it]
         self.tagno = 0
 
     # --- structure ------------------------------------------------------
     def close_anchor(self):
         if self.anchor is not None:
-            href, nodes, _ = self.anchor
-            cell = self.stack[-1].cell
-            if cell is not None and cell[5] is not None:
-                cell[6].append((href, "".join(n.strip() for n in nodes)))
+            href, nodes, _, around = self.anchor
+            link = (href, "".join(n.strip() for n in nodes))
+            for cell in around:
+                cell.anchors.append(link)
             self.anchor = None
 
     def close_cell(self, table):
@@ -200,10 +229,7 @@ class _Reader:
         if table is self.stack[-1]:
             self.close_anchor()
         table.cell = None
-        del self.hidden[cell[7]:]   # hidden elements end with the cell they were opened in
-        if cell[5] is not None:
-            self.cells.append((cell[5], "th" if cell[3] else "td", not table.pseudo,
-                               table.table_id, cell[6]))
+        del self.hidden[cell[6]:]   # hidden elements end with the cell they were opened in
         if self.keep_tables and not cell[4] and table.row is not None and not table.pseudo:
             text = " ".join("".join(cell[0]).split()) if cell[0] else ""
             table.row[2].append((text, cell[1], cell[2], cell[3]))
@@ -217,7 +243,7 @@ class _Reader:
                 cells = row[2]
                 all_th = all(c[3] for c in cells)
                 table.rows.append(
-                    (row[0], row[1], [(t, cs, rs) for t, cs, rs, _ in cells], all_th))
+                    (row[0], row[1], [(t, cs, rs) for t, cs, rs, _ in cells], all_th, row[3]))
 
     def close_table(self):
         table = self.stack.pop()
@@ -226,7 +252,16 @@ class _Reader:
         if not table.hidden and self.keep_tables:
             done = _finish_table(table)
             if done is not None:
-                self.tables.append((table.seq, table.table_id) + done)
+                self.tables.append((table.seq, table.before, table.table_id) + done)
+
+    def placed_tables(self, comment_pos=None):
+        """Tables in document order, as read_page returns them; their Cells learn their place."""
+        out = []
+        for pos, (_, before, table_id, columns, rows, own) in enumerate(sorted(self.tables, key=lambda t: t[0])):
+            for cell in own:
+                cell.table_pos = pos
+            out.append((comment_pos, pos, table_id, columns, rows, before if comment_pos is None else comment_pos))
+        return out
 
     # --- events -----------------------------------------------------------
     def start(self, tag, raw):
@@ -239,22 +274,28 @@ class _Reader:
         if tag == "td" or tag == "th":
             self.close_cell(table)
             if table.row is None:
-                table.row = [table.section, False, []]
+                table.row = [table.section, False, [], []]
             stat = attrs.get("data-stat")
+            asked = None
+            if stat in self.stats:
+                asked = Cell(stat, tag, not table.pseudo, table.table_id)
+                self.cells.append(asked)
+                table.row[3].append(asked)
             colspan = attrs.get("colspan")
             rowspan = attrs.get("rowspan")
             table.cell = [
                 [], 1 if colspan is None else _span(colspan),
                 1 if rowspan is None else _span(rowspan), tag == "th",
-                hidden, stat if stat in self.stats else None, [], len(self.hidden)]
+                hidden, asked, len(self.hidden)]
         elif tag == "tr":
             self.close_row(table)
-            table.row = [table.section, hidden, []]
+            table.row = [table.section, hidden, [], []]
         elif tag == "table":
             self.close_anchor()
             covered = hidden or bool(self.hidden) or any(
                 t.hidden for t in self.stack if not t.pseudo)
-            self.stack.append(_Table(self.seq, attrs.get("id"), covered, around=len(self.hidden)))
+            self.stack.append(_Table(self.seq, attrs.get("id"), covered, around=len(self.hidden),
+                                     before=len(self.comments)))
             self.seq += 1
         elif tag in _SECTIONS:
             self.close_row(table)
@@ -267,8 +308,9 @@ class _Reader:
         else:
             if tag == "a":
                 self.close_anchor()
-                if table.cell is not None and table.cell[5] is not None:
-                    self.anchor = [attrs.get("href"), [], -1]
+                around = [t.cell[5] for t in self.stack if t.cell is not None and t.cell[5] is not None]
+                if around:
+                    self.anchor = [attrs.get("href"), [], -1, around]
             if hidden and tag not in _VOID:
                 self.hidden.append([tag, 1])
             elif self.hidden and self.hidden[-1][0] == tag:
@@ -330,13 +372,8 @@ class _Reader:
                 chunk = doc[pos:lt]
                 self.text(unescape(chunk) if "&" in chunk else chunk)
             if startswith("<!--", lt):
-                if startswith(">", lt + 4):
-                    body_end, pos = lt + 4, lt + 5
-                elif startswith("->", lt + 4):
-                    body_end, pos = lt + 4, lt + 6
-                else:
-                    m = _COMMENT_END.search(doc, lt + 4)
-                    body_end, pos = (m.start(), m.end()) if m else (n, n)
+                end = find("-->", lt + 4)
+                body_end, pos = (end, end + 3) if end >= 0 else (n, n)
                 self.comments.append(doc[lt + 4:body_end])
                 continue
             m = tag_match(doc, lt)
@@ -389,13 +426,8 @@ def _comment_bodies(doc: str) -> list[str]:
             continue
         if not doc.startswith("<!--", lt):
             return out   # the end, or a tag cut off by it
-        if doc.startswith(">", lt + 4):
-            body_end, pos = lt + 4, lt + 5
-        elif doc.startswith("->", lt + 4):
-            body_end, pos = lt + 4, lt + 6
-        else:
-            c = _COMMENT_END.search(doc, lt + 4)
-            body_end, pos = (c.start(), c.end()) if c else (n, n)
+        end = doc.find("-->", lt + 4)
+        body_end, pos = (end, end + 3) if end >= 0 else (n, n)
         out.append(doc[lt + 4:body_end])
 
 
@@ -412,9 +444,7 @@ def _marked_comment_tables(html: str, markers):
         inner.feed(text)
         inner.finish()
         if inner.tables:
-            ordered = sorted(inner.tables, key=lambda t: t[0])
-            return [(cpos, pos, tid, cols, rows)
-                    for pos, (_, tid, cols, rows) in enumerate(ordered)], comments
+            return inner.placed_tables(cpos), comments
     return None
 
 
@@ -423,10 +453,11 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
     """Read one page.
 
     Returns ``(tables, comments, cells)``: ``tables`` is a list of
-    ``(comment_pos, table_pos, table_id, header_columns, rows)``, visible
-    tables first and then each comment's tables; ``comments`` lists comment
-    bodies; ``cells`` is a list of
-    ``(comment_pos, stat, tag, in_table, table_id, [(href, text), ...])``.
+    ``(comment_pos, table_pos, table_id, header_columns, rows, before)``, visible
+    tables first and then each comment's tables, where ``before`` is the number of
+    comments in front of the table; ``comments`` lists comment bodies; ``cells``
+    is a list of ``(comment_pos, Cell)`` in the order in which cells open. A link
+    belongs to every asked-for cell around it, also from inside a nested table.
 
     ``comment_markers`` limits re-reading to comments containing one of the
     given substrings (all comments holding markup when ``None``); a job that
@@ -454,9 +485,8 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
     page = _Reader(stats, keep_tables)
     page.feed(html)
     page.finish()
-    ordered = sorted(page.tables, key=lambda t: t[0])
-    tables = [(None, pos, tid, cols, rows) for pos, (_, tid, cols, rows) in enumerate(ordered)]
-    cells = [(None,) + c for c in page.cells]
+    tables = page.placed_tables()
+    cells = [(None, c) for c in page.cells]
     if read_comments:
         for cpos, text in enumerate(page.comments):
             if "<" not in text:
@@ -469,8 +499,6 @@ def read_page(html: str, stats=DEFAULT_CELL_STATS, read_comments=True, comment_m
             inner = _Reader(stats, keep_tables)
             inner.feed(text)
             inner.finish()
-            ordered = sorted(inner.tables, key=lambda t: t[0])
-            tables.extend((cpos, pos, tid, cols, rows)
-                          for pos, (_, tid, cols, rows) in enumerate(ordered))
-            cells.extend((cpos,) + c for c in inner.cells)
+            tables += inner.placed_tables(cpos)
+            cells += [(cpos, c) for c in inner.cells]
     return tables, page.comments, cells

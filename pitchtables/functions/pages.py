@@ -3,13 +3,16 @@
 ``page_reader(...)`` returns a Column function that turns an ``html`` column
 into a ``page`` struct:
 
-``tables``   array<struct<comment_pos, table_pos, table_id, header, rows>>
+``tables``   array<struct<comment_pos, table_pos, table_id, header, rows, before>>
              visible tables first (``comment_pos`` NULL), then the tables of
              each comment in comment order; ``header`` holds one array per
-             column with its text at each header level.
-``comments`` array<string>, comment bodies in document order.
-``cells``    array<struct<comment_pos, stat, tag, in_table, table_id, anchors>> for the
-             ``data-stat`` cells a job asked for, in document order.
+             column with its text at each header level, and ``before`` is the
+             number of comments in front of the table.
+``comments`` array<string>, one for each comment in document order: its body, or
+             for jobs that only locate tables, the ids in it that they look for.
+``cells``    array<struct<comment_pos, stat, tag, in_table, table_id, anchors, table_pos,
+             row_pos>> for the ``data-stat`` cells a job asked for, in document order,
+             with the table row that holds them.
 ``error``    the reader's error message, NULL when the page was read.
 
 A NULL ``html`` gives a NULL ``page``.  Jobs ask only for what they use:
@@ -41,6 +44,7 @@ TABLE_TYPE = T.StructType([
     T.StructField("table_id", T.StringType()),
     T.StructField("header", T.ArrayType(T.ArrayType(T.StringType()))),
     T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("before", T.IntegerType()),
 ])
 
 ANCHOR_TYPE = T.StructType([
@@ -55,6 +59,8 @@ CELL_TYPE = T.StructType([
     T.StructField("in_table", T.BooleanType()),
     T.StructField("table_id", T.StringType()),
     T.StructField("anchors", T.ArrayType(ANCHOR_TYPE)),
+    T.StructField("table_pos", T.IntegerType()),
+    T.StructField("row_pos", T.IntegerType()),
 ])
 
 PAGE_TYPE = T.StructType([
@@ -65,6 +71,20 @@ PAGE_TYPE = T.StructType([
 ])
 
 
+def _found_ids(comment, markers):
+    """The places where a comment has one of the markers, each up to its closing quote."""
+    found = []
+    for marker in markers:
+        at = comment.find(marker)
+        while at >= 0:
+            end = at + len(marker)
+            if not marker.endswith('"'):
+                end = comment.find('"', end) + 1 or len(comment)
+            found.append(comment[at:end])
+            at = comment.find(marker, end)
+    return " ".join(found)
+
+
 def _read_one(html, stats, markers, want_tables, want_cells, comment_first=False,
               visible=True):
     if html is None:
@@ -76,12 +96,14 @@ def _read_one(html, stats, markers, want_tables, want_cells, comment_first=False
     except Exception as exc:  # a page that cannot be read becomes an error value
         return [], [], [], f"{type(exc).__name__}: {exc}"
     table_out = [
-        {"comment_pos": c, "table_pos": p, "table_id": i, "header": h, "rows": r}
-        for c, p, i, h, r in tables] if want_tables else []
+        {"comment_pos": c, "table_pos": p, "table_id": i, "header": h, "rows": r, "before": b}
+        for c, p, i, h, r, b in tables] if want_tables else []
     cell_out = [
-        {"comment_pos": c, "stat": s, "tag": t, "in_table": b, "table_id": i,
-         "anchors": [{"href": h, "text": x} for h, x in a]}
-        for c, s, t, b, i, a in cells] if want_cells else []
+        {"comment_pos": pos, "stat": c.stat, "tag": c.tag, "in_table": c.in_table, "table_id": c.table_id,
+         "anchors": [{"href": h, "text": x} for h, x in c.anchors], "table_pos": c.table_pos, "row_pos": c.row_pos}
+        for pos, c in cells] if want_cells else []
+    if want_tables or want_cells:   # bodies are for jobs that ask for nothing else
+        comments = [_found_ids(c, markers or ()) for c in comments]
     return table_out, comments, cell_out, None
 
 

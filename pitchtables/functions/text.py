@@ -47,10 +47,6 @@ def clean_cell(c: Column) -> Column:
     return F.when(~F.array_contains(missing_tokens(), c), trim_unicode(c))
 
 
-def clean_cells(cells: Column) -> Column:
-    return F.transform(cells, clean_cell)
-
-
 def column_name(label: str) -> str:
     """Output column name for a label: runs of non-alphanumerics become '_'."""
     return _NON_ALNUM.sub("_", label).strip("_")

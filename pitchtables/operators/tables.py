@@ -49,14 +49,6 @@ def flat_labels(header: Column) -> Column:
 
 # --- listing ------------------------------------------------------------------
 
-def page_tables(read: DataFrame, *keep: str) -> DataFrame:
-    """One row per table (visible and commented) of each read page."""
-    t = F.col("t")
-    return (read.select(*keep, F.explode("page.tables").alias("t"))
-            .select(*keep, t.comment_pos.alias("comment_pos"), t.table_pos.alias("table_pos"),
-                    t.table_id.alias("table_id"), t.header.alias("header"), t.rows.alias("rows")))
-
-
 def page_comments(read: DataFrame, *keep: str) -> DataFrame:
     return read.select(*keep, F.posexplode("page.comments").alias("comment_pos", "text")) \
         .withColumn("comment_pos", F.col("comment_pos").cast("int"))

@@ -29,7 +29,7 @@ from pitchtables.functions.text import clean_cell, column_name
 from pitchtables.plans import league as lg
 from pitchtables.plans import teams
 from pitchtables.plans.presets import LEAGUE, MATCH, PLAYER, PLAYER_LABELS, Preset
-from pitchtables.session import checkpoint_root
+from pitchtables.session import checkpoint_root, stored
 from pitchtables.sources import csv as csvio
 from pitchtables.sources import store
 from pitchtables.streaming import jobs as streams
@@ -91,7 +91,7 @@ def _injuries(spark: SparkSession, d: str) -> DataFrame:
 def _read(pages: DataFrame, *keep: str, **reader_args) -> DataFrame:
     """Read every given page once with a reader asking only for what it needs."""
     reader = page_reader(**reader_args)
-    src = pages.select("page_id", *keep, "html")
+    src = store.spread(pages.select("page_id", *keep, "html"))
     return src.select("page_id", *keep, reader(F.col("html")).alias("page"))
 
 
@@ -278,7 +278,7 @@ def refetch_changes(spark: SparkSession, d: str) -> DataFrame:
     content = found.select(
         "page_id",
         F.when(F.col("located").isNotNull(), F.struct(
-            flat_labels(F.col("located.header")).alias("labels"),
+            F.when(F.col("n_kept") > 0, flat_labels(F.col("located.header"))).alias("labels"),
             F.transform(F.filter(F.col("located.rows"), lambda r: F.exists(r, has_value)),
                         lambda r: F.transform(r, clean_cell)).alias("rows"))).alias("content"),
         F.when(F.col("located").isNotNull(), F.col("n_kept")).alias("n_kept"))
@@ -507,7 +507,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def _typed(cells: DataFrame, labels, keep, html: bool = True, hide=()) -> tuple[DataFrame, dict]:
     """Widen header-free rows and convert each label to its inferred type."""
     body = cells.where(~header_repeat(F.col("labels"), F.col("cells")))
-    wide = _checkpointed(widen(body, labels, *keep, hide=hide))
+    wide = stored(widen(body, labels, *keep, hide=hide), "untyped-rows")
     names = [column_name(x) for x in labels]
     types = collect_types(with_empty_labels(
         infer_label_types(label_pairs(wide, labels, names), html), labels))

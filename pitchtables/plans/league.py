@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchtables.functions.pages import page_reader
 from pitchtables.functions.text import club_url
 from pitchtables.operators.links import lookup_id, name_to_id
 from pitchtables.operators.tables import located_rows, widen
 from pitchtables.plans.presets import LEAGUE, league_table_id
 from pitchtables.plans.teams import read_and_locate
-from pitchtables.sources.store import broadcast_if_small, stored_ids
+from pitchtables.sources.store import broadcast_if_small, spread, stored_ids
 
 BASE_URL = "https://stats.example"
 SEASON = "2025-2026"
@@ -90,12 +91,9 @@ def build_manifest(comps: DataFrame, pages: DataFrame, base: str = BASE_URL,
     """
     cp = competition_pages(comps, pages).where(F.col("page_id").isNotNull())
     small = broadcast_if_small(cp.select("page_id", "comp_id"), rows_bound_of=comps)
-    league_html = pages.select("page_id", "html").join(small, "page_id")
-    from pitchtables.functions.pages import page_reader
-
+    league_html = spread(pages.select("page_id", "html").join(small, "page_id"))
     reader = page_reader(stats=("team",), comment_markers=(), want_tables=False)
-    read = league_html.select("comp_id", "page_id",
-                                      reader(F.col("html")).alias("page"))
+    read = league_html.select("comp_id", "page_id", reader(F.col("html")).alias("page"))
     ids = read.select("comp_id", "page_id", F.explode(name_to_id(F.col("page"))).alias("e"))
     return ids.select(
         "comp_id", "page_id", F.col("e.first_pos").alias("first_pos"),

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtables.functions.pages import page_reader
-from pitchtables.operators.tables import kept_row_count, locate, located_rows, widen
+from pitchtables.operators.tables import flat_labels, kept_row_count, locate, located_rows, widen
 from pitchtables.plans.presets import MATCH, Preset
-from pitchtables.sources.store import broadcast_if_small, stored_ids
+from pitchtables.sources.store import broadcast_if_small, spread, stored_ids
 
 TAGS = ("team", "team_id")
 
@@ -74,7 +74,7 @@ def read_and_locate(pages: DataFrame, preset: Preset, *keep: str,
     reader = page_reader(stats=tuple(cell_stats), comment_markers=(preset.comment_marker,),
                          want_cells=bool(cell_stats),
                          comment_first=table_id is None and not cell_stats)
-    src = pages.select("page_id", *keep, "html")
+    src = spread(pages.select("page_id", *keep, "html"))
     read = src.select("page_id", *keep, F.col("html").isNotNull().alias("has_html"),
                       reader(F.col("html")).alias("page"))
     tid = table_id if table_id is not None else preset.marker_id()
@@ -150,13 +150,14 @@ def label_discovery(run: TeamRun) -> DataFrame:
     """Labels of the located tables in first-seen order, with the tables carrying each.
 
     ``first_line_no``/``first_col`` give the first manifest line whose table
-    has the label and its column there; ``n_tables`` counts lines.
+    has the label and its column there; ``n_tables`` counts lines, once each where
+    several columns of a table have the same label.
     """
-    from pitchtables.operators.tables import flat_labels
-
     key = run.keys[0]
-    per_table = run.tables.select(key, F.posexplode(flat_labels(F.col("located.header")))
-                                  .alias("col", "label"))
+    labels = flat_labels(F.col("located.header"))
+    per_table = run.tables.select(key, labels.alias("labels")).select(
+        key, "labels", F.explode(F.array_distinct("labels")).alias("label")).select(
+        key, "label", (F.array_position("labels", F.col("label")) - 1).alias("col"))
     return (per_table.groupBy("label")
             .agg(F.min(F.struct(key, "col")).alias("first"), F.count(F.lit(1)).alias("n_tables"))
             .select("label", F.col("first")[key].alias("first_" + key),

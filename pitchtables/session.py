@@ -28,13 +28,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for tables between steps: ``spark.checkpoint.dir``, which the cluster shares.
 
-    Where the session names none, it is a new folder under the warehouse location, which
-    executors see as well.
+    Where the session names none, it is a new folder under the warehouse location. On a cluster that
+    must not be a local folder, which every executor would have for itself.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not root and warehouse.startswith("file:") and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(f"{root.rstrip('/')}/rdd" if root else f"{warehouse}/steps")
     return root or context.getCheckpointDir()
 

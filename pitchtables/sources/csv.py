@@ -40,6 +40,7 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "enforceSchema": "false",   # a file with another header is an error, not shifted values
 }
 
 
@@ -60,11 +61,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by=None
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a CSV with a header, every field as text, values exactly as written."""
-    reader = spark.read.options(**READ_OPTIONS)
-    if columns is not None:
-        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    return reader.csv(path)
+    """Read a CSV with a header, every field as text, values exactly as written.
+
+    ``columns`` picks fields by their names in the header, whatever their order in the file; a
+    missing one is an error. Files of one folder need the same header.
+    """
+    text = spark.read.options(**READ_OPTIONS).csv(path)
+    if columns is None:
+        return text
+    missing = [c for c in columns if c not in text.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(text.columns)}")
+    return text.select(*[F.col(f"`{c}`") for c in columns])
 
 
 def infer_csv_types(df: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def web_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The fetch log, spread over the cluster by page."""
-    return spread(read_table(spark, path, WEB_PAGES_SCHEMA))
+    """The fetch log."""
+    return read_table(spark, path, WEB_PAGES_SCHEMA)
 
 
 def competitions(spark: SparkSession, path: str) -> DataFrame:
@@ -115,12 +115,14 @@ def broadcast_if_small(df: DataFrame, rows_bound_of: DataFrame | None = None,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(scan: DataFrame, key: str = "page_id") -> DataFrame:
-    """Deal pages out over the cluster by their id, however few files or row groups hold them.
+# Groups that pages are dealt into; adaptive execution joins small ones to even tasks and splits large ones.
+PAGE_GROUPS = 512
 
-    The number of partitions is stated, so that adaptive execution doesn't merge them again:
-    reading a page costs far more than its bytes suggest.
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal pages out by their id, directly before they are read, however few files hold them.
+
+    Reading a page costs far more than moving it. Adaptive execution chooses the number of
+    partitions by the bytes that are left after all filters, and keeps all cores busy.
     """
-    spark = scan.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return scan.repartition(tasks, key)
+    return pages.hint("rebalance", PAGE_GROUPS, "page_id")

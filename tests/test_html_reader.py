@@ -6,7 +6,12 @@ from pitchtables.functions.html_reader import read_page
 
 
 def tables(html, **kw):
-    return read_page(html, **kw)[0]
+    return [t[:5] for t in read_page(html, **kw)[0]]
+
+
+def cells(html, **kw):
+    """The asked-for cells as (comment, stat, tag, table, row, links)."""
+    return [(pos, c.stat, c.tag, c.table_pos, c.row_pos, c.anchors) for pos, c in read_page(html, **kw)[2]]
 
 
 def test_spans_short_rows_and_footer_last():
@@ -74,9 +79,8 @@ def test_tag_cut_off_by_end_of_page_is_dropped():
 def test_cells_report_first_anchor_text_fragments():
     html = ('<table><tr><td data-stat="team"><a href="/en/squads/0123abcd/x"> New '
             '<b>Town</b> </a><a href="/en/squads/ffffffff/y">Other</a></td></tr></table>')
-    cells = read_page(html)[2]
-    assert cells == [(None, "team", "td", True, None,
-                      [("/en/squads/0123abcd/x", "NewTown"), ("/en/squads/ffffffff/y", "Other")])]
+    assert cells(html) == [(None, "team", "td", 0, 0,
+                            [("/en/squads/0123abcd/x", "NewTown"), ("/en/squads/ffffffff/y", "Other")])]
 
 
 def test_blank_header_rows_are_ignored():
@@ -129,7 +133,37 @@ def test_apostrophe_in_an_unquoted_value():
 def test_hidden_link_keeps_its_text():
     html = ("<table><tr><td data-stat='team'><div style='display:none'>"
             "<a href='/squads/0a1b2c3d/'>Made Up Town</a></div></td></tr></table>")
-    assert "Made Up Town" in str(read_page(html))
+    assert "Made Up Town" in str(cells(html))
+
+
+def test_nested_cells_come_in_document_order_with_all_their_links():
+    html = ("<table><tr><td data-stat='team'>x<table><tr><td><a href='1'>a</a></td>"
+            "<td data-stat='team'><a href='2'>b</a></td></tr></table></td></tr></table>")
+    assert cells(html) == [(None, "team", "td", 0, 0, [("1", "a"), ("2", "b")]), (None, "team", "td", 1, 0, [("2", "b")])]
+
+
+def test_cells_know_their_row():
+    row = "<tr{}><td data-stat='player'><a href='{}'>n</a></td></tr>"
+    html = ("<!-- a --><table><thead><tr><th data-stat='player'>Player</th></tr></thead><tfoot>" + row.format("", 9)
+            + "</tfoot>" + row.format("", 1) + row.format(" style='display:none'", 2) + row.format("", 3) + "</table>")
+    commented = "<!--<table></table>" + html.replace("<!-- a -->", "") + "-->"
+    for doc, comment in ((html, None), (commented, 0)):
+        assert [(c[0], c[3], c[4], [a[0] for a in c[5]]) for c in cells(doc)] == [
+            (comment, None, None, []), (comment, 0, 2, ["9"]), (comment, 0, 0, ["1"]), (comment, None, None, ["2"]),
+            (comment, 0, 1, ["3"])]
+    assert [t[5] for t in read_page(html + commented)[0]] == [1, 1]
+
+
+def test_comments_end_at_their_closing_mark_only():
+    for doc, bodies in (("<!-- a --!> b -->c", [" a --!> b "]), ("<!--> a --><!---->", ["> a ", ""]), ("<!--a--", ["a--"])):
+        assert read_page(doc)[1] == read_page(doc, stats=(), tables=False)[1] == bodies
+
+
+def test_endless_spans_are_refused():
+    import pytest
+
+    with pytest.raises(ValueError, match="spans cover 3000000 cells"):
+        read_page("<table><tr><td colspan=3000000>a</td></tr></table>")
 
 
 def test_comment_marker_inside_an_attribute():

@@ -46,6 +46,20 @@ def test_manifest_csv_round_trip_keeps_values(spark, scratch):
     assert got == rows
 
 
+def test_csv_columns_go_by_their_names(spark, scratch):
+    import pytest
+
+    for name, header in (("a.csv", "team_id,url,team_name"), ("b.csv", "url,team_id,team_name")):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(header + "\n1,u,Made Up Town\n")
+    one = os.path.join(scratch, "a.csv")
+    assert [tuple(r) for r in csvio.read_csv_text(spark, one, ["team_name", "team_id"]).collect()] == [("Made Up Town", "1")]
+    with pytest.raises(ValueError, match="no column captain"):
+        csvio.read_csv_text(spark, one, ["captain"])
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        csvio.read_csv_text(spark, scratch, ["team_name", "team_id", "url"]).collect()
+
+
 def test_csv_scan_types_columns(spark, scratch):
     path = os.path.join(scratch, "scan.csv")
     with open(path, "w", encoding="utf-8") as fh:

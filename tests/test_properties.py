@@ -42,7 +42,7 @@ def test_rendered_tables_read_back(table, thead, close_cells, comment):
     header, rows = table
     found = read_page(render(header, rows, thead, close_cells, comment))[0]
     assert len(found) == 1
-    comment_pos, pos, table_id, cols, got_rows = found[0]
+    comment_pos, pos, table_id, cols, got_rows = found[0][:5]
     assert (comment_pos, pos, table_id) == ((0 if comment else None), 0, "t")
     assert cols == [[normalise(h)] for h in header]
     assert got_rows == [[normalise(c) for c in r] for r in rows]
