@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchtables.llm.byte_words import LOWER, NOT_SPACE, WordHasher, slices
 from pitchtables.llm.common import few_rows, mix64, text_bytes
 from pitchtables.operators.graph import components
 from pitchtables.session import stored
@@ -42,22 +43,15 @@ CHUNK = 8192
 
 
 class Shingler:
-    """Hashed shingle sets of texts; words are hashed once for each task."""
+    """Hashed shingle sets of texts."""
 
     def __init__(self, words: int):
-        self.words, self.codes, self.hashes = words, {}, np.empty(0, np.uint64)
-
-    def sets(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Sorted distinct 64-bit shingle hashes of each text."""
-        if len(self.codes) > 500_000:
-            self.codes, self.hashes = {}, np.empty(0, np.uint64)
-        codes, known, bags = self.codes, len(self.codes), []
-        for text in texts:
-            bags.append(np.array([codes.setdefault(w, len(codes)) for w in text.lower().split()], np.int64))
-        if len(codes) > known:
-            new = b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in list(codes)[known:])
-            self.hashes = np.append(self.hashes, np.frombuffer(new, np.uint64))
-        return [self._set(self.hashes[bag]) for bag in bags]
+        self.words, self.hasher = words, WordHasher(NOT_SPACE, LOWER)
+
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Sorted distinct 64-bit shingle hashes of each text of a binary column."""
+        hashes, bounds = self.hasher.words(texts)
+        return [self._set(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def _set(self, words: np.ndarray) -> np.ndarray:
         size = min(self.words, len(words))
@@ -103,15 +97,15 @@ def _node(shingles: np.ndarray) -> bytes:
 
 def _marks(words: int):
     def run(batches):
-        shingler, slices = Shingler(words), ring()
+        shingler, numbers = Shingler(words), ring()
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                sets = shingler.sets(part.column(1).to_pylist())
+            for a, b in slices(batch.column(1)):
+                part = batch.slice(a, b - a)
+                sets = shingler.sets(part.column(1))
                 found = np.zeros((len(sets), BANDS * ROWS), np.int32)
                 for k, s in enumerate(sets):
                     if len(s):
-                        found[k] = signature(s, slices)
+                        found[k] = signature(s, numbers)
                 keys = bands(found).ravel()
                 odd = np.array([parity(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
@@ -127,8 +121,8 @@ def _contents(words: int):
     def run(batches):
         shingler = Shingler(words)
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                sets = shingler.sets(batch.column(0).slice(i, 256).to_pylist())
+            for a, b in slices(batch.column(0)):
+                sets = shingler.sets(batch.column(0).slice(a, b - a))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(s) for s in sets], pa.binary()),
                      pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "content"])

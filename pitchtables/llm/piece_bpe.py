@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchtables.llm.byte_words import slices
 from pitchtables.llm.common import segments
 
 SPACE = "▁"  # how the model writes a space
 #: Words a task remembers; beyond it the cache starts anew.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 150_000
 #: Bytes of text encoded at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -198,17 +199,13 @@ def _encoded(model: dict):
     def run(batches):
         encoder = Encoder(model)
         for batch in batches:
-            texts, start, size = batch.column(1).to_pylist(), 0, 0
-            for end, text in enumerate(texts, 1):
-                size += len(text)
-                if size >= BATCH_BYTES or end == len(texts):
-                    ids, counts = encoder.encode(texts[start:end])
-                    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[start:end], pa.ListArray.from_arrays(offsets, ids.astype(np.int32)),
-                         pa.array(encoder.decode(ids, counts), pa.string())],
-                        names=["doc_id", "ids", "decoded"])
-                    start, size = end, 0
+            for start, end in slices(batch.column(1), BATCH_BYTES):
+                ids, counts = encoder.encode(batch.column(1).slice(start, end - start).to_pylist())
+                offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, end - start), pa.ListArray.from_arrays(offsets, ids.astype(np.int32)),
+                     pa.array(encoder.decode(ids, counts), pa.string())],
+                    names=["doc_id", "ids", "decoded"])
     return run
 
 
