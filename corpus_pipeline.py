@@ -17,9 +17,6 @@ from pitchtables.llm import decontamination, exact_dedup, near_dedup, piece_bpe,
 from pitchtables.llm.queries import KEEP_QUALITY, piece_model
 from pitchtables.session import stored
 
-#: Column that numbers the rows while duplicates are looked for.
-ROW = "_row"
-
 
 def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
     """One row of each group of alike texts, all columns kept.
@@ -28,13 +25,16 @@ def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], best
     equal within a group; the row with the largest ``best`` stays. Ids of documents may be null
     or repeated, so rows are told apart by a number of their own.
     """
-    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    found = stored(groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
-                   .select(F.col("doc_id").alias(ROW), "same"), "document-groups")
-    stay = (found.join(rows.select(ROW, best.alias("best")), ROW)
-            .groupBy("same").agg(F.max(F.struct("best", ROW)).alias("top")).select(f"top.{ROW}"))
-    gone = stored(found.select(ROW).join(stay, ROW, "left_anti"), "dropped-documents")
-    return rows.join(gone, ROW, "left_anti").select(docs.columns)
+    number = "row"
+    while number in map(str.lower, docs.columns):   # the documents' own columns stay as they are
+        number += "_"
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    found = stored(groups(rows.select(F.col(number).alias("doc_id"), "text"))
+                   .select(F.col("doc_id").alias(number), "same"), "document-groups")
+    stay = (found.join(rows.select(number, best.alias("best")), number)
+            .groupBy("same").agg(F.max(F.struct("best", number)).alias("top")).select(f"top.{number}"))
+    gone = stored(found.select(number).join(stay, number, "left_anti"), "dropped-documents")
+    return rows.join(gone, number, "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
