@@ -250,14 +250,15 @@ def toxicity(docs: DataFrame, index: Index) -> DataFrame:
     scores what the share of toxic ones among all examples is worth. Repeated rows give repeated results, and
     an empty table gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(index))     # plain data; the class travels with the task
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
 
     def run(batches):
-        hasher = WordHasher(ALPHANUMERIC, LOWER)
+        hasher, index = WordHasher(ALPHANUMERIC, LOWER), Index.__new__(Index)
+        vars(index).update(shared.value)
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                rows = shared.value.scores(bags(hasher, batch.column(1).slice(a, b - a)))
+                rows = index.scores(bags(hasher, batch.column(1).slice(a, b - a)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array([r[0] for r in rows], pa.float64()),
                      pa.array([r[1] for r in rows], kind)], names=["doc_id", "score", "evidence"])
