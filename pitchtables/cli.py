@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from pitchtables.plans import runs
 from pitchtables.plans.league import BASE_URL, SEASON
+from pitchtables.plans.presets import MATCH, own_preset
 from pitchtables.session import ARROW_BATCH_ROWS
 
 
@@ -43,6 +44,15 @@ def main(argv: list[str] | None = None) -> int:
     season.add_argument("--competitions", required=True)
     season.add_argument("--out", required=True)
 
+    season.add_argument("--table-id", help="id of the wanted table, instead of the match log")
+    season.add_argument("--keywords", nargs="+", default=[], help="header texts that tell the wanted table")
+
+    export = sub.add_parser("export-standings", help="typed standings as one CSV folder")
+    export.add_argument("--pages", required=True)
+    export.add_argument("--competitions", required=True)
+    export.add_argument("--out", required=True)
+    export.add_argument("--missing-text", default="nan", help="written where a text is missing")
+
     for job in (build, season):
         job.add_argument("--base-url", default=BASE_URL, help="address that club pages begin with")
         job.add_argument("--season", default=SEASON, help="season in club page addresses")
@@ -70,7 +80,10 @@ def main(argv: list[str] | None = None) -> int:
         result = {"written": args.out}
     elif args.job == "season":
         result = runs.run_season(spark, args.pages, args.competitions, args.out, base=args.base_url,
-                                 season=args.season)
+                                 season=args.season,
+                                 preset=own_preset(args.table_id, args.keywords) if args.table_id else MATCH)
+    elif args.job == "export-standings":
+        result = runs.run_export_standings(spark, args.pages, args.competitions, args.out, args.missing_text)
     elif args.job == "load-manifest":
         result = runs.run_manifest_load(spark, args.manifest, args.out)
     else:

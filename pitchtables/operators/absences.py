@@ -70,17 +70,32 @@ def spells(records: DataFrame, *keys: str) -> DataFrame:
             .select(*keys, "spell_start", F.nullif("until", F.lit(NO_END).cast("date")).alias("spell_end"), "n_records"))
 
 
+def _steps(records: DataFrame, group: str, *player: str) -> DataFrame:
+    """``group, day, step``: 1 for each player who is out from that day on, -1 for each who is back."""
+    out = spells(records.where(F.col("date_until").isNull() | (F.col("date_until") > F.col("date_from"))), group, *player)
+    return out.select(group, F.explode(F.array(
+        F.struct(F.col("spell_start").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.col("spell_end").alias("day"), F.lit(-1).alias("step")))).alias("s")).select(
+        group, "s.*").where(F.col("day").isNotNull())
+
+
+def out_by_day(records: DataFrame, group: str, *player: str) -> DataFrame:
+    """``group, day, n_out``: players out from that day until the group's next row.
+
+    Takes ``date_from`` and ``date_until`` (NULL: no end yet) of every record, and the columns that
+    tell the players of a ``group`` apart. Days on which the number stays the same have no row.
+    """
+    changes = _steps(records, group, *player).groupBy(group, "day").agg(F.sum("step").alias("step")).where("step != 0")
+    return changes.select(group, "day", F.sum("step").over(Window.partitionBy(group).orderBy("day")).alias("n_out"))
+
+
 def out_on_days(records: DataFrame, days: DataFrame) -> DataFrame:
     """``team_id, day, n_absent`` for each of the given ``team_id, day``: players out on that day.
 
     Takes records with ``team_id, player_name, date_from, date_until``. A player is out from
     ``date_from`` up to, but not including, ``date_until``, and counts once per club and day.
     """
-    out = spells(records.where(F.col("date_until").isNull() | (F.col("date_until") > F.col("date_from"))), "team_id", "player_name")
-    steps = out.select("team_id", F.explode(F.array(
-        F.struct(F.col("spell_start").alias("day"), F.lit(1).alias("step")),
-        F.struct(F.col("spell_end").alias("day"), F.lit(-1).alias("step")))).alias("s")).select("team_id", "s.*")
-    both = (steps.where(F.col("day").isNotNull()).withColumn("asked", F.lit(0))
+    both = (_steps(records, "team_id", "player_name").withColumn("asked", F.lit(0))
             .union(days.select("team_id", "day", F.lit(0), F.lit(1)))
             .groupBy("team_id", "day").agg(F.sum("step").alias("step"), F.max("asked").alias("asked")))
     running = F.sum("step").over(Window.partitionBy("team_id").orderBy("day"))

@@ -596,7 +596,10 @@ def lookup_ids(spark: SparkSession, d: str) -> DataFrame:
 
 def league_standings_typed(spark: SparkSession, d: str) -> DataFrame:
     """The standings with each label typed by inference over all competitions."""
-    run = _league(spark, d)
+    return typed_standings(_league(spark, d))
+
+
+def typed_standings(run: lg.LeagueRun) -> DataFrame:
     typed, _ = _typed(run.cells, LEAGUE.labels, ("comp_id", "row_pos", "team_id"))
     names = [column_name(x) for x in LEAGUE.labels]
     return typed.select("comp_id", "row_pos", *names, "team_id", "extra")

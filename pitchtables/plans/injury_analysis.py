@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtables.operators import absences, players
+from pitchtables.operators import absences, players, recovery
 from pitchtables.operators.injuries import dedup_injuries, typed_injuries, with_team_ids
 from pitchtables.plans import dataset as ds
 from pitchtables.sources import store
@@ -114,3 +114,31 @@ def injury_rate_per_competition(spark: SparkSession, d: str) -> DataFrame:
             .select("comp_id", F.coalesce("n_clubs", none).alias("n_clubs"), F.coalesce("hours", F.lit(0.0)).alias("hours"),
                     F.coalesce("n_injuries", none).alias("n_injuries"),
                     (1000 * F.col("n_injuries") / F.col("hours")).alias("per_1000_hours")))
+
+
+def _distinct_records(spark: SparkSession, d: str) -> DataFrame:
+    """De-duplicated, valid injury records, whether or not the player or club is known."""
+    return typed_injuries(dedup_injuries(_tables(spark, d)[2])).where("valid")
+
+
+def injured_players_curve(spark: SparkSession, d: str) -> DataFrame:
+    """How many players of each league are out injured, for every day on which that changes."""
+    records = _distinct_records(spark, d).withColumn("league_key", F.lower("league"))
+    return absences.out_by_day(records, "league_key", "player_name", "team_name")
+
+
+def return_to_play_curve(spark: SparkSession, d: str) -> DataFrame:
+    """The share of players still out after so many days, for each type of injury."""
+    return recovery.share_out(_distinct_records(spark, d).withColumn("injury_key", F.lower("injury")), "injury_key")
+
+
+def recurrent_injuries(spark: SparkSession, d: str) -> DataFrame:
+    """How often a player had the same injury before, and how soon after recovery it came back."""
+    records = _players_records(spark, d).where("valid").withColumn("injury", F.lower("injury"))
+    return recovery.recurrences(records)
+
+
+def player_exposure_intervals(spark: SparkSession, d: str) -> DataFrame:
+    """Minutes played between two fetches of a club page, next to the injuries that began meanwhile."""
+    minutes = players.player_minutes(_tables(spark, d)[0], "url", "fetched_at")
+    return recovery.exposure(minutes, _players_records(spark, d).where("valid"))

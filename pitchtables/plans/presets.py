@@ -71,6 +71,12 @@ LEAGUE = Preset(
     labels=LEAGUE_LABELS, comment_marker='id="results')
 
 
+def own_preset(table_id: str, keywords: tuple[str, ...]) -> Preset:
+    """Any other table: found by its id or header keywords, all its cells kept in one map."""
+    return Preset(name=table_id, table_id=table_id, keywords=tuple(keywords), labels=(),
+                  comment_marker=f'id="{table_id}"')
+
+
 def league_table_id(season: Column, comp_id: Column) -> Column:
     """Standings id of a competition: ``results<season><comp_id>1_overall``."""
     return F.concat(F.lit("results"), season, comp_id.cast("string"), F.lit("1_overall"))

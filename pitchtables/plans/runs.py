@@ -10,16 +10,20 @@ so each page is read once per run.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchtables.operators.injuries import typed_injuries
+from pitchtables.operators.tables import with_missing_text
 from pitchtables.plans import league as lg
 from pitchtables.plans import teams
-from pitchtables.plans.dataset import manifest_problems
-from pitchtables.plans.presets import MATCH, PLAYER
+from pitchtables.plans.dataset import manifest_problems, typed_standings
+from pitchtables.plans.presets import MATCH, PLAYER, Preset
+from pitchtables.session import checkpoint_root
 from pitchtables.sources import csv as csvio
 from pitchtables.sources import store
 
@@ -82,6 +86,37 @@ def run_league_standings(spark: SparkSession, pages_path: str, comps_path: str,
         run.located.unpersist()
 
 
+# Columns of exported standings that hold text; all others but the team id hold numbers.
+STANDINGS_TEXT = ("Squad", "Top_Team_Scorer", "Goalkeeper", "Notes")
+
+
+def export_standings(comps: DataFrame, pages: DataFrame, out_dir: str, missing_text: str = "nan") -> T.StructType:
+    """Typed standings as a CSV folder, missing text written as ``missing_text``; returns the columns' types.
+
+    Missing numbers and team ids are empty fields.
+    """
+    typed = typed_standings(lg.standings(comps, pages)).drop("extra")
+    # A column without any value has been taken for numbers.
+    text = typed.withColumns({c: F.col(c).cast("string") for c in STANDINGS_TEXT})
+    csvio.write_csv(with_missing_text(text, STANDINGS_TEXT, missing_text), out_dir)
+    return text.schema
+
+
+def run_export_standings(spark: SparkSession, pages_path: str, comps_path: str, out_dir: str,
+                         missing_text: str = "nan") -> dict:
+    """Every competition's typed standings as one CSV folder."""
+    export_standings(store.competitions(spark, comps_path), store.web_pages(spark, pages_path), out_dir, missing_text)
+    return {"written": out_dir}
+
+
+def standings_export(spark: SparkSession, d: str) -> DataFrame:
+    """The exported standings of all competitions under the folder ``d``, read back."""
+    out = os.path.join(checkpoint_root(spark), f"standings-{uuid.uuid4().hex}")
+    schema = export_standings(store.competitions(spark, os.path.join(d, "competitions.parquet")),
+                              store.web_pages(spark, os.path.join(d, "web_pages.parquet")), out)
+    return spark.read.options(**csvio.READ_OPTIONS).schema(schema).csv(out)
+
+
 def run_build_manifest(spark: SparkSession, pages_path: str, comps_path: str,
                        out_path: str, base: str = lg.BASE_URL, season: str = lg.SEASON) -> DataFrame:
     """The manifest rebuilt from league pages, written as one ordered CSV file."""
@@ -93,16 +128,22 @@ def run_build_manifest(spark: SparkSession, pages_path: str, comps_path: str,
 
 
 def run_season(spark: SparkSession, pages_path: str, comps_path: str, out_dir: str,
-               strict: bool = True, base: str = lg.BASE_URL, season: str = lg.SEASON) -> dict:
-    """League pages -> manifest -> every team's match log, all written out."""
-    pages = store.web_pages(spark, pages_path)
-    built = lg.build_manifest(store.competitions(spark, comps_path), pages, base, season)
+               strict: bool = True, base: str = lg.BASE_URL, season: str = lg.SEASON, preset: Preset = MATCH) -> dict:
+    """League pages -> manifest -> every team's match log (or the preset's table), all written out."""
+    return write_season(store.competitions(spark, comps_path), store.web_pages(spark, pages_path), out_dir,
+                        strict, base, season, preset)
+
+
+def write_season(comps: DataFrame, pages: DataFrame, out_dir: str, strict: bool = True, base: str = lg.BASE_URL,
+                 season: str = lg.SEASON, preset: Preset = MATCH) -> dict:
+    """As ``run_season``, for tables at hand."""
+    built = lg.build_manifest(comps, pages, base, season)
     built.persist(StorageLevel.MEMORY_AND_DISK)    # league pages are read once for both uses
     try:
         built_path = os.path.join(out_dir, "manifest")
         csvio.write_csv(built.orderBy("page_id", "first_pos").select("team_name", "team_id", "url"),
                         built_path, single_file=True)
-        run = teams.team_tables(built, pages, MATCH, keys=("page_id", "first_pos"))
+        run = teams.team_tables(built, pages, preset, keys=("page_id", "first_pos"))
         return _write_team_run(run, out_dir, strict)
     finally:
         built.unpersist()

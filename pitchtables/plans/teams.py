@@ -95,7 +95,8 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
                 max_teams: int | None = None, keys: Sequence[str] = ("line_no",)) -> TeamRun:
     """Locate, clean, tag and stack the preset's table for every manifest line.
 
-    ``manifest`` needs ``keys`` plus ``team_name``, ``team_id`` and ``url``.
+    ``manifest`` needs ``keys`` plus ``team_name``, ``team_id`` and ``url``. A preset without
+    labels gives rows with the line's ``url`` and the map ``cells`` from each label to its cell.
     """
     keys = tuple(keys)
     lines = cap_lines(manifest.select(*keys, "team_name", "team_id", "url"), max_teams, keys)
@@ -115,10 +116,14 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
                              "no_page")
                       .when(F.col("located_by").isNull(), "no_table").alias("reason")))
 
+    tags = TAGS if preset.labels else (*TAGS, "url")
     tables = found.select("club_page", "located").join(with_page, "club_page").select(
-        "club_page", "located", *keys, F.col("team_name").alias("team"), "team_id")
-    cells = located_rows(tables, *keys, "team", "team_id")
-    rows = widen(cells, preset.labels, *keys, "row_pos", *TAGS, hide=TAGS)
+        "club_page", "located", *keys, F.col("team_name").alias("team"), *tags[1:])
+    cells = located_rows(tables, *keys, *tags)
+    if preset.labels:
+        rows = widen(cells, preset.labels, *keys, "row_pos", *TAGS, hide=TAGS)
+    else:
+        rows = widen(cells, (), *keys, "row_pos", *tags).withColumnRenamed("extra", "cells")
     failures = status.where(F.col("reason").isNotNull()).select(
         *keys, "team_name", "team_id", "url", "reason")
     return TeamRun(rows=rows, cells=cells, tables=tables, status=status, failures=failures,
