@@ -18,6 +18,7 @@ from pitchtables.operators.links import lookup_id, name_to_id
 from pitchtables.operators.tables import located_rows, widen
 from pitchtables.plans.presets import LEAGUE, league_table_id
 from pitchtables.plans.teams import read_and_locate
+from pitchtables.session import stored
 from pitchtables.sources.store import broadcast_if_small, spread, stored_ids
 
 BASE_URL = "https://stats.example"
@@ -56,9 +57,14 @@ def read_league_pages(comps: DataFrame, pages: DataFrame) -> DataFrame:
     return found.withColumn("id_map", name_to_id(F.col("page"))).drop("page")
 
 
-def standings(comps: DataFrame, pages: DataFrame) -> LeagueRun:
-    """Every competition's cleaned standings, with ids from the page's squad links."""
+def standings(comps: DataFrame, pages: DataFrame, store_located: bool = False) -> LeagueRun:
+    """Every competition's cleaned standings, with ids from the page's squad links.
+
+    ``store_located`` writes the located tables first, for runs with several outputs.
+    """
     located = read_league_pages(comps, pages)
+    if store_located:
+        located = stored(located, "located-standings")
     cells = located_rows(located, "comp_id", "page_id", "id_map")
     squad = F.get(F.col("cells"), (F.array_position("labels", F.lit("Squad")) - 1).cast("int"))
     cells = cells.withColumn("team_id", lookup_id(F.col("id_map"), squad)).drop("id_map")

@@ -3,7 +3,7 @@
 Each run reads its inputs with declared schemas, writes its tables (CSV
 folders with a header, Parquet for typed tables), lists what failed, and
 raises ``NoSuccessError`` when not a single team or competition succeeded.
-The located pages are persisted while a run writes several outputs from them,
+The located tables are stored before a run writes several outputs from them,
 so each page is read once per run.
 """
 
@@ -23,7 +23,7 @@ from pitchtables.plans import league as lg
 from pitchtables.plans import teams
 from pitchtables.plans.dataset import manifest_problems, typed_standings
 from pitchtables.plans.presets import MATCH, PLAYER, Preset
-from pitchtables.session import checkpoint_root
+from pitchtables.session import checkpoint_root, stored
 from pitchtables.sources import csv as csvio
 from pitchtables.sources import store
 
@@ -47,18 +47,14 @@ def unread_pages(found: DataFrame) -> DataFrame:
 
 
 def _write_team_run(run: teams.TeamRun, out_dir: str, strict: bool) -> dict:
-    run.found.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summary = teams.run_summary(run).first().asDict()
-        if strict and summary["n_ok"] == 0:  # before anything written earlier is replaced
-            raise NoSuccessError(f"no manifest line had a locatable table: {summary}")
-        csvio.write_csv(run.rows, os.path.join(out_dir, "rows"))
-        csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
-        csvio.write_csv(teams.row_counts(run), os.path.join(out_dir, "row_counts"))
-        csvio.write_csv(unread_pages(run.found.withColumnRenamed("club_page", "page_id")),
-                        os.path.join(out_dir, "unread_pages"))
-    finally:
-        run.found.unpersist()
+    summary = teams.run_summary(run).first().asDict()
+    if strict and summary["n_ok"] == 0:  # before anything written earlier is replaced
+        raise NoSuccessError(f"no manifest line had a locatable table: {summary}")
+    csvio.write_csv(run.rows, os.path.join(out_dir, "rows"))
+    csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
+    csvio.write_csv(teams.row_counts(run), os.path.join(out_dir, "row_counts"))
+    csvio.write_csv(unread_pages(run.found.withColumnRenamed("club_page", "page_id")),
+                    os.path.join(out_dir, "unread_pages"))
     return summary
 
 
@@ -68,22 +64,18 @@ def run_team_tables(spark: SparkSession, pages_path: str, manifest_path: str, ou
     """Every manifest team's match log (or player table) written as CSV, with failures."""
     chosen = {"match": MATCH, "player": PLAYER}[preset]
     run = teams.team_tables(read_manifest(spark, manifest_path),
-                            store.web_pages(spark, pages_path), chosen, max_teams)
+                            store.web_pages(spark, pages_path), chosen, max_teams, store_found=True)
     return _write_team_run(run, out_dir, strict)
 
 
 def run_league_standings(spark: SparkSession, pages_path: str, comps_path: str,
                          out_dir: str) -> dict:
     """Every competition's standings as CSV, with the competitions lacking page or table."""
-    run = lg.standings(store.competitions(spark, comps_path), store.web_pages(spark, pages_path))
-    run.located.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        csvio.write_csv(run.rows, os.path.join(out_dir, "standings"))
-        csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
-        csvio.write_csv(unread_pages(run.located), os.path.join(out_dir, "unread_pages"))
-        return {"failed_competitions": run.failures.count()}
-    finally:
-        run.located.unpersist()
+    run = lg.standings(store.competitions(spark, comps_path), store.web_pages(spark, pages_path), store_located=True)
+    csvio.write_csv(run.rows, os.path.join(out_dir, "standings"))
+    csvio.write_csv(run.failures, os.path.join(out_dir, "failures"))
+    csvio.write_csv(unread_pages(run.located), os.path.join(out_dir, "unread_pages"))
+    return {"failed_competitions": run.failures.count()}
 
 
 # Columns of exported standings that hold text; all others but the team id hold numbers.
@@ -137,16 +129,11 @@ def run_season(spark: SparkSession, pages_path: str, comps_path: str, out_dir: s
 def write_season(comps: DataFrame, pages: DataFrame, out_dir: str, strict: bool = True, base: str = lg.BASE_URL,
                  season: str = lg.SEASON, preset: Preset = MATCH) -> dict:
     """As ``run_season``, for tables at hand."""
-    built = lg.build_manifest(comps, pages, base, season)
-    built.persist(StorageLevel.MEMORY_AND_DISK)    # league pages are read once for both uses
-    try:
-        built_path = os.path.join(out_dir, "manifest")
-        csvio.write_csv(built.orderBy("page_id", "first_pos").select("team_name", "team_id", "url"),
-                        built_path, single_file=True)
-        run = teams.team_tables(built, pages, preset, keys=("page_id", "first_pos"))
-        return _write_team_run(run, out_dir, strict)
-    finally:
-        built.unpersist()
+    built = stored(lg.build_manifest(comps, pages, base, season), "built-manifest")
+    csvio.write_csv(built.orderBy("page_id", "first_pos").select("team_name", "team_id", "url"),
+                    os.path.join(out_dir, "manifest"), single_file=True)
+    run = teams.team_tables(built, pages, preset, keys=("page_id", "first_pos"), store_found=True)
+    return _write_team_run(run, out_dir, strict)
 
 
 def run_manifest_load(spark: SparkSession, manifest_path: str, out_dir: str) -> dict:

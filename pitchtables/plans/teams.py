@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pitchtables.functions.pages import page_reader
 from pitchtables.operators.tables import flat_labels, kept_row_count, locate, located_rows, widen
 from pitchtables.plans.presets import MATCH, Preset
+from pitchtables.session import stored
 from pitchtables.sources.store import broadcast_if_small, spread, stored_ids
 
 TAGS = ("team", "team_id")
@@ -38,8 +39,7 @@ class TeamRun:
     ``status``   one row per line: stored page, how its table was found, kept
                  row count and failure ``reason``;
     ``failures`` the lines without a located table, with ``reason``;
-    ``found``    one row per stored page read (persist it when several outputs
-                 are written, so each page is read once).
+    ``found``    one row per stored page read.
     """
 
     rows: DataFrame
@@ -92,11 +92,13 @@ def line_pages(lines: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
-                max_teams: int | None = None, keys: Sequence[str] = ("line_no",)) -> TeamRun:
+                max_teams: int | None = None, keys: Sequence[str] = ("line_no",),
+                store_found: bool = False) -> TeamRun:
     """Locate, clean, tag and stack the preset's table for every manifest line.
 
     ``manifest`` needs ``keys`` plus ``team_name``, ``team_id`` and ``url``. A preset without
     labels gives rows with the line's ``url`` and the map ``cells`` from each label to its cell.
+    ``store_found`` writes the located tables first, for runs with several outputs.
     """
     keys = tuple(keys)
     lines = cap_lines(manifest.select(*keys, "team_name", "team_id", "url"), max_teams, keys)
@@ -105,9 +107,11 @@ def team_tables(manifest: DataFrame, pages: DataFrame, preset: Preset = MATCH,
     with_page = broadcast_if_small(line_pages(lines, pages), rows_bound_of=lines)
     # the same broadcast lines table serves the semi-join and the tagging join,
     # so its exchange (and the stored-id aggregate behind it) is built once
-    stored = pages.alias("p").join(with_page.alias("w"),
-                                   F.col("p.page_id") == F.col("w.club_page"), "left_semi")
-    found = read_and_locate(stored, preset).withColumnRenamed("page_id", "club_page")
+    club_pages = pages.alias("p").join(with_page.alias("w"),
+                                       F.col("p.page_id") == F.col("w.club_page"), "left_semi")
+    found = read_and_locate(club_pages, preset).withColumnRenamed("page_id", "club_page")
+    if store_found:
+        found = stored(found, "located-tables")
 
     status = (with_page.join(found.select("club_page", "has_html", "located_by", "n_kept"),
                              "club_page", "left")
