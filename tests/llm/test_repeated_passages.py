@@ -50,3 +50,9 @@ def test_short_windows_and_an_empty_table(spark):
     assert found(spark, rows, 2) == plain_removal(rows, 2)
     assert found(spark, rows, 1) == plain_removal(rows, 1)
     assert found(spark, [], 20) == []
+
+
+def test_windows_that_repeat_within_a_few_words_of_one_document(spark):
+    rows = [(1, "same " * 21), (2, "x y z " * 10), (3, "a b c d e f g h " * 4), (4, " ".join(f"w{i}" for i in range(90))),
+            (5, "u v " * 30 + "end")]
+    assert found(spark, rows, 20) == plain_removal(rows, 20)
