@@ -1,4 +1,4 @@
-"""Plain word-share scores against their formula, where the end of a text is a rare token."""
+"""Plain word-share scores against their formula, and what the mixing of the model is learned from."""
 
 from collections import Counter
 
@@ -19,3 +19,18 @@ def test_the_end_counts_as_often_as_it_occurs(spark, monkeypatch, text, frequent
     for doc_id, words in ((1, [*text.split(), ""]), (2, ["one", "new", ""])):
         assert got[doc_id].n_known == sum(w in counts for w in words)
         assert np.isclose(got[doc_id].base_score, sum(np.log10((counts[w] + 0.5) / scale) for w in words))
+
+
+def test_mixing_is_learned_from_every_row(spark):
+    words = [str(i).encode() for i in range(3000)]
+    model = language_model.BitModel(len(language_model.ORDERS), language_model.LETTER_SLOTS)
+    for contexts, node, bit, _ in language_model.letter_bits(words):
+        model.count(contexts, node, bit)
+    expected = model.learner()
+    for i in range(0, len(words), 1024):
+        for contexts, node, bit, _ in language_model.letter_bits(words[i:i + 1024]):
+            expected.learn(contexts, node, bit)
+    assert expected.met[0].sum() == 8 * sum(len(w) + 1 for w in words)
+    rows = spark.createDataFrame([(w,) for w in words], "word binary")
+    got = language_model._learned(rows, language_model.letter_bits, model, expected=1)
+    assert np.allclose(got.weights, expected.weights, atol=1e-5) and np.allclose(got.worth, expected.worth, atol=1e-5)
