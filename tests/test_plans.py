@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pitchtables.plans import dataset as ds
+from pitchtables.plans import injury_analysis as ia
 
 QUERIES = [
     "html_tables", "html_comments", "table_from_comment", "table_by_columns", "table_locate",
@@ -30,3 +31,9 @@ def test_plan_reads_pages_once_without_cross_products(spark, small_dir, name):
     assert plan.count("ArrowEvalPython") <= (2 if name in TWO_READS else 1)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not re.search(r"Window \[.*\], \[\]", plan)
+
+
+@pytest.mark.parametrize("name", ["absence_spells", "recurrent_injuries", "player_exposure_intervals"])
+def test_pages_are_not_read_again_for_each_use_of_the_records(spark, small_dir, name):
+    plan = getattr(ia, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
