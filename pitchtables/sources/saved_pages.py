@@ -7,7 +7,7 @@ gives the path for a page.
 
 from __future__ import annotations
 
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,16 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     empty one. When a page was fetched isn't known, so ``fetched_at`` is NULL; ``status`` is 200. Files
     at other places are left out, and a folder without any page is an error.
 
-    Small files are read many at a time. Spark's table sources leave out empty files, hence the RDD.
+    Tasks share out the listing of folders, and small files are read many at a time. Spark's reader leaves out
+    empty files but lists them, so they are added as the listed files that it gives no row for.
     """
-    levels = ",".join("url-*" + "/more-*" * i for i in range(DEPTH))
-    files = spark.sparkContext.binaryFiles(f"{folder.rstrip('/')}/{{{levels}}}/*.html")
-    address = F.replace(F.regexp_extract("path", _PLACE, 1), F.lit("/more-"), F.lit(""))
-    return spark.createDataFrame(files, "path string, content binary").where(F.col("path").rlike(_PLACE)).select(
-        F.regexp_extract("path", _PLACE, 2).cast("bigint").alias("page_id"), F.url_decode(address).alias("url"),
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.html")
+             .load(f"{folder.rstrip('/')}/url-*"))
+    place = F.regexp_extract("path", _PLACE, 0).alias("place")
+    listed = spark.createDataFrame([(unquote(path),) for path in files.inputFiles()], "path string").select(place)
+    empty = listed.join(files.select(place), "place", "left_anti").select("place", F.lit(b"").alias("content"))
+    address = F.replace(F.regexp_extract("place", _PLACE, 1), F.lit("/more-"), F.lit(""))
+    return files.select(place, "content").union(empty).where(F.col("place") != "").select(
+        F.regexp_extract("place", _PLACE, 2).cast("bigint").alias("page_id"), F.url_decode(address).alias("url"),
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("status"),
         F.decode("content", "UTF-8").alias("html"))

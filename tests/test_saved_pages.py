@@ -3,7 +3,7 @@
 import os
 
 from pitchtables.operators.players import player_minutes
-from pitchtables.sources.saved_pages import page_path, read_saved_pages
+from pitchtables.sources.saved_pages import DEPTH, page_path, read_saved_pages
 
 
 def test_saved_files_come_back_as_pages(spark, tmp_path):
@@ -19,3 +19,13 @@ def test_saved_files_come_back_as_pages(spark, tmp_path):
     found = read_saved_pages(spark, str(tmp_path / "url-saved"))
     assert {r.page_id: (r.url, r.html) for r in found.collect()} == pages
     assert [tuple(r) for r in player_minutes(found).collect()] == [(6, "0a1b2c3d", 1200)]
+
+
+def test_files_are_found_however_deep_they_lie(spark, tmp_path):
+    for page_id, depth in enumerate((0, 1, DEPTH, DEPTH + 3)):
+        folder = tmp_path.joinpath("url-a", *["more-b"] * depth)
+        os.makedirs(folder, exist_ok=True)
+        (folder / f"{page_id}.html").write_text("x")
+        (folder / f"{page_id}.txt").write_text("no page")
+    found = read_saved_pages(spark, str(tmp_path))
+    assert {r.page_id: r.url for r in found.collect()} == {0: "a", 1: "ab", 2: "a" + "b" * DEPTH, 3: "a" + "b" * (DEPTH + 3)}
