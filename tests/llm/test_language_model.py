@@ -34,3 +34,14 @@ def test_mixing_is_learned_from_every_row(spark):
     rows = spark.createDataFrame([(w,) for w in words], "word binary")
     got = language_model._learned(rows, language_model.letter_bits, model, expected=1)
     assert np.allclose(got.weights, expected.weights, atol=1e-5) and np.allclose(got.worth, expected.worth, atol=1e-5)
+
+
+def test_a_few_levels_of_the_tree_are_counted_side_by_side():
+    tree = language_model.Tree(50, {str(i).encode(): 2 + i * i for i in range(300)}, 40)
+    model, context = language_model.BitModel(1, language_model.WORD_SLOTS), np.uint64(12345)
+    assert len(np.unique(tree.node)) == len(tree.n) - 1     # one number for each inner node
+    for start, length in zip(tree.start, tree.length):
+        slots = model.slots(context, tree.node[start:start + length])
+        for i in range(0, length, language_model.LEVELS):
+            beside = (slots[i:i + language_model.LEVELS] - slots[i]) % (1 << language_model.WORD_SLOTS)
+            assert all((1 << k) - 1 <= b < (2 << k) - 1 for k, b in enumerate(beside))
